@@ -129,7 +129,7 @@ def merge_into(
     if target is None:
         target_columns: list[str] = []
         target_types: dict[str, str] = {}
-        output_columns = keys + source_columns
+        output_columns = list(source.columns)
     else:
         target_columns = [c for c in target.columns if c not in keys]
         target_types = dict(target.dtypes)
