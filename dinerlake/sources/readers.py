@@ -60,14 +60,19 @@ def read_data(
 
 @dataclass(frozen=True)
 class DatedFolders:
-    """Batches stored as ``{root}/{entity}/{yyyy-MM-dd}/`` folders of files."""
+    """Batches stored as ``{root}/{entity}/{yyyy-MM-dd}/`` folders of files.
+
+    ``folder_template`` changes the layout below ``root``; for example
+    ``"{entity}/batch_date={date}"`` reads Hive-style date folders.
+    """
 
     root: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    folder_template: str = "{entity}/{date}"
 
     def folder(self, entity: str, schedule_date: str) -> str:
-        return f"{self.root.rstrip('/')}/{entity}/{schedule_date}"
+        return f"{self.root.rstrip('/')}/{self.folder_template.format(entity=entity, date=schedule_date)}"
 
     def read_batch(
         self,
@@ -91,10 +96,8 @@ class DatedFolders:
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Every dated folder, with ``batch_date`` taken from the folder name."""
-        df = read_data(
-            spark, f"{self.root.rstrip('/')}/{entity}/*", self.file_format, schema, {**self.options, **(options or {})}
-        )
-        folder_date = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1)
+        df = read_data(spark, self.folder(entity, "*"), self.file_format, schema, {**self.options, **(options or {})})
+        folder_date = F.regexp_extract(F.col("_metadata.file_path"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1)
         return df.withColumn(BATCH_DATE, folder_date)
 
 
