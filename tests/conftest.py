@@ -1,94 +1,5 @@
-"""Shared fixtures: one local Spark session, test-data folders, DuckDB views."""
+"""Fixtures shared by every test module (defined in support.py)."""
 
-from __future__ import annotations
+from support import medium_dir, odd_dir, small_dir, spark
 
-import math
-import os
-import tempfile
-import time
-from datetime import date, datetime
-from decimal import Decimal
-
-import duckdb
-import pytest
-from pyspark.sql import SparkSession
-
-os.environ["TZ"] = "UTC"
-time.tzset()
-
-ENTITY_TABLES = (
-    "bronze_users",
-    "bronze_address",
-    "bronze_restaurants",
-    "bronze_menu",
-    "bronze_drivers",
-    "bronze_orders",
-    "bronze_payments",
-    "bronze_ratings",
-)
-
-
-def data_dir(scale: str) -> str:
-    """A scale folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
-@pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("dinerlake-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
-
-
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return data_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return data_dir("odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every raw table of ``folder`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in ENTITY_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
-    if isinstance(v, Decimal):
-        return float(f"{float(v):.12g}")
-    if isinstance(v, (datetime, date)):
-        return v.isoformat()
-    return v
-
-
-def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
-
-
-def assert_same_rows(spark_rows, duck_rows) -> None:
-    left, right = normalized(spark_rows), normalized(duck_rows)
-    assert len(left) == len(right), f"{len(left)} rows from Spark, {len(right)} expected"
-    for a, b in zip(left, right):
-        assert a == b, f"{a} != {b}"
+__all__ = ["medium_dir", "odd_dir", "small_dir", "spark"]

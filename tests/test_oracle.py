@@ -7,7 +7,7 @@ import pytest
 from dinerlake import jobs
 from dinerlake.plans.oracle import statements
 
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 
 SQL = statements()
 
