@@ -74,10 +74,11 @@ def collapse_batches(
     row = F.struct(*[F.col(c) for c in values])
     batch_keys = list(keys) + ([order_by] if order_by else [])
     per_batch = source.groupBy(*batch_keys).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
-    checked = F.when(
-        ~F.col("__lo").eqNullSafe(F.col("__hi")), F.raise_error(_conflict_message(keys, order_by))
-    ).otherwise(F.col("__hi"))
-    per_batch = per_batch.select(*batch_keys, checked.alias("__row"))
+    # A filter, not a projection: it runs even when a consumer reads no value
+    # column (a count), because column pruning cannot drop a predicate.
+    conflict = ~F.col("__lo").eqNullSafe(F.col("__hi"))
+    passes = F.coalesce(F.when(conflict, F.raise_error(_conflict_message(keys, order_by))), F.lit(True))
+    per_batch = per_batch.where(passes).select(*batch_keys, F.col("__hi").alias("__row"))
     if order_by:
         collapsed = per_batch.groupBy(*keys).agg(
             F.max_by("__row", order_by).alias(_LATEST),
