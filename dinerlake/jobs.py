@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dinerlake.functions.columns import epoch_to_timestamp, plain_seconds_to_timestamp
 from dinerlake.operators import frames
-from dinerlake.plans import gold, history, identity, quality, reports, runs, silver
+from dinerlake.plans import gold, history, identity, predictions, quality, reports, runs, silver
 from dinerlake.plans.entities import ENTITIES
 from dinerlake.sources.readers import BATCH_DATE, BatchTable
 from dinerlake.sources.tables import Lakehouse
@@ -479,3 +479,23 @@ def epoch_plain_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
         epoch_to_timestamp("payment_date").alias("reference_ts"),
         plain_seconds_to_timestamp("payment_date").alias("plain_ts"),
     )
+
+
+# Predictions learned from current tables.
+
+
+def delivery_time_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted delivery minutes of orders not yet delivered."""
+    return predictions.delivery_time_prediction(_current(spark, source_dir, "orders"))
+
+
+def payment_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of failing or being declined for each pending or new payment."""
+    return predictions.payment_failure_prediction(
+        _current(spark, source_dir, "payments"), _current(spark, source_dir, "orders")
+    )
+
+
+def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted rating of delivered orders without a rating."""
+    return predictions.rating_prediction(_current(spark, source_dir, "orders"), _current(spark, source_dir, "ratings"))
