@@ -17,6 +17,7 @@ from dinerlake.functions.columns import epoch_to_timestamp, plain_seconds_to_tim
 from dinerlake.operators import frames
 from dinerlake.plans import gold, history, identity, predictions, quality, reports, runs, silver
 from dinerlake.plans.entities import ENTITIES
+from dinerlake.plans.steps import run_together
 from dinerlake.sources.readers import BATCH_DATE, BatchTable
 from dinerlake.sources.tables import Lakehouse
 
@@ -156,8 +157,8 @@ def dim_menu(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _load(lake: Lakehouse, source_dir: str, *names: str) -> None:
-    for name in names:
-        silver.load_incremental(lake, landing(source_dir), name)
+    lake.create_database()
+    run_together(lambda n=name: silver.load_incremental(lake, landing(source_dir), n) for name in names)
 
 
 def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,10 +168,16 @@ def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.replace(gold.fact_payments(lake.read("payments")), "fact_payments", gold.LAYER, bucket_by=["payment_id"])
 
 
-def _orders_fact(lake: Lakehouse, source_dir: str) -> DataFrame:
-    _load(lake, source_dir, "payments", "address", "orders")
-    lake.replace(gold.fact_payments(lake.read("payments")), "fact_payments", gold.LAYER, bucket_by=["payment_id"])
-    lake.replace(gold.dimension(lake.read("address")), "dim_address", gold.LAYER)
+def _orders_fact(lake: Lakehouse, source_dir: str, *more: str) -> DataFrame:
+    _load(lake, source_dir, "payments", "address", "orders", *more)
+    run_together(
+        [
+            lambda: lake.replace(
+                gold.fact_payments(lake.read("payments")), "fact_payments", gold.LAYER, bucket_by=["payment_id"]
+            ),
+            lambda: lake.replace(gold.dimension(lake.read("address")), "dim_address", gold.LAYER),
+        ]
+    )
     built = gold.fact_orders(lake.read("orders"), lake.read("fact_payments"), lake.read("dim_address"))
     return lake.replace(built, "fact_orders", gold.LAYER)
 
@@ -183,8 +190,7 @@ def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current ratings dated by their orders' placement times."""
     lake = new_lake(spark)
-    _orders_fact(lake, source_dir)
-    _load(lake, source_dir, "ratings")
+    _orders_fact(lake, source_dir, "ratings")
     return lake.replace(gold.fact_ratings(lake.read("ratings"), lake.read("fact_orders")), "fact_ratings", gold.LAYER)
 
 

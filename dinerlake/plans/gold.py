@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake.functions.columns import apply_decline, zero_failed_amount
+from dinerlake.plans.steps import run_together
 from dinerlake.sources.tables import Lakehouse
 
 LAYER = "gold"
@@ -105,17 +106,20 @@ def fact_ratings(ratings: DataFrame, order_times: DataFrame) -> DataFrame:
 def build_gold(lake: Lakehouse) -> list[str]:
     """Rebuild the five dimensions and three facts, in dependency order.
 
+    The dimensions and fact_payments depend on nothing but silver, so they
+    are built together; fact_orders follows, then fact_ratings.
+
     fact_ratings takes its order times from silver orders, which carries
     exactly the (order_id, order_placed_date) pairs of fact_orders: the fact
     keeps every order and its time unchanged. Silver orders is bucketed on
     ``order_id``, so the distinct pairs need no shuffle and only ratings move
     for the join.
     """
-    written = []
-    for d in DIMENSIONS:
-        lake.replace(dimension(lake.read(d)), f"dim_{d}", LAYER)
-        written.append(f"dim_{d}")
-    lake.replace(fact_payments(lake.read("payments")), "fact_payments", LAYER, bucket_by=["payment_id"])
+    steps = [lambda d=d: lake.replace(dimension(lake.read(d)), f"dim_{d}", LAYER) for d in DIMENSIONS]
+    steps.append(lambda: lake.replace(fact_payments(lake.read("payments")), "fact_payments", LAYER, bucket_by=["payment_id"]))
+    lake.create_database()
+    run_together(steps)
+    written = [f"dim_{d}" for d in DIMENSIONS]
     lake.replace(
         fact_orders(lake.read("orders"), lake.read("fact_payments"), lake.read("dim_address")), "fact_orders", LAYER
     )

@@ -62,6 +62,10 @@ class Lakehouse:
         token = _token()
         return cls(spark, f"{shared_folder(spark)}/lake_{token}", database or f"lake_{token}", buckets)
 
+    def create_database(self) -> None:
+        """Create the lake's database if it does not exist yet."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
@@ -99,7 +103,7 @@ class Lakehouse:
         version folder under a staging name, then the staging table takes
         the table's name. ``df`` may read the table being replaced.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.create_database()
         token = _token()
         staged = self.name(f"{table}__staged_{token}")
         writer = df.write.format("parquet").mode("errorifexists").option("path", f"{self.table_root(layer, table)}/v_{token}")
