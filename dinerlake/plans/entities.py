@@ -1,6 +1,6 @@
 """The eight raw entities: declared schema, merge key and cleaning.
 
-One definition per entity replaces eight near-identical loading jobs. The
+One definition per entity drives every load of that entity. The
 cleaning of a batch is a single projection of built-in expressions, so a
 silver load is scan → project → write with no shuffle.
 

@@ -1,4 +1,4 @@
-"""Frame operators: the pinned reference cases and their edges."""
+"""Frame operators: pinned cases and their edges."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Keyed upserts: the merge contract, against a sequential brute force."""
+"""Keyed upserts: the merge rules, against a sequential brute force."""
 
 from __future__ import annotations
 
