@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlake.functions.columns import epoch_to_timestamp, plain_seconds_to_timestamp
+from dinerlake.functions import columns
+from dinerlake.functions.columns import (
+    epoch_to_timestamp,
+    name_piece,
+    phone_dashes,
+    plain_seconds_to_timestamp,
+    zero_failed_amount,
+)
 from dinerlake.operators import frames
 from dinerlake.plans import gold, history, identity, predictions, quality, reports, runs, silver
 from dinerlake.plans.entities import ENTITIES
@@ -505,3 +512,108 @@ def payment_failure_prediction(spark: SparkSession, source_dir: str) -> DataFram
 def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted rating of delivered orders without a rating."""
     return predictions.rating_prediction(_current(spark, source_dir, "orders"), _current(spark, source_dir, "ratings"))
+
+
+# Single operators applied to the landing, one row per raw row unless stated.
+
+
+def read_dated_batch(spark: SparkSession, source_dir: str, schedule_date: str = FIRST_BATCH) -> DataFrame:
+    """The raw orders rows of one schedule date, read with the declared schema."""
+    e = ENTITIES["orders"]
+    return landing(source_dir).read_batch(spark, e.name, e.schema, schedule_date)
+
+
+def read_entity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw ratings row, read by entity name with its registered schema."""
+    return _raw(spark, source_dir, "ratings")
+
+
+def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole silver users table, read back from the catalog."""
+    lake = new_lake(spark)
+    silver.load_incremental(lake, landing(source_dir), "users")
+    return lake.read("users")
+
+
+def rename_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw users with ``user_id`` renamed ``id`` and ``name`` renamed ``names``."""
+    return frames.rename_columns(_raw(spark, source_dir, "users"), {"user_id": "id", "name": "names"})
+
+
+def drop_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw orders rows whose key is set."""
+    return frames.drop_null_keys(_raw(spark, source_dir, "orders"), ["order_id"])
+
+
+def dedupe_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw orders with exact copies collapsed to one row."""
+    return frames.dedupe_rows(_raw(spark, source_dir, "orders"))
+
+
+def normalize_phone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw user phones with every '.' turned into '-'."""
+    return _raw(spark, source_dir, "users").select("user_id", "phone", phone_dashes("phone").alias("normalized_phone"))
+
+
+def hash_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw user emails and their hex MD5."""
+    return _raw(spark, source_dir, "users").select("user_id", "email", columns.hash_email("email").alias("email_hash"))
+
+
+def split_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw user names and their first and second space-separated pieces."""
+    return _raw(spark, source_dir, "users").select(
+        "user_id", "name", name_piece("name", 0).alias("first_name"), name_piece("name", 1).alias("last_name")
+    )
+
+
+def postal_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw addresses and the text after their last space."""
+    return _raw(spark, source_dir, "address").select("address_id", "address", columns.postal_code("address").alias("pin_code"))
+
+
+def epoch_to_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order times and the timestamps the epoch rule gives them."""
+    return _raw(spark, source_dir, "orders").select(
+        "order_id", F.col("order_placed_date").alias("raw"), columns.epoch_to_timestamp("order_placed_date").alias("order_placed_date")
+    )
+
+
+def order_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw orders labelled delayed or on time against their estimate."""
+    return _raw(spark, source_dir, "orders").select(
+        "order_id",
+        "estimated_delivery_time",
+        "delivered_time",
+        columns.order_punctuality("estimated_delivery_time", "delivered_time").alias("order_punctuality"),
+    )
+
+
+def zero_failed_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw payments with the amount of exactly 'Failed' ones set to '0'."""
+    return _raw(spark, source_dir, "payments").select(
+        "payment_id", "status", "amount", zero_failed_amount("status", "amount").alias("fact_amount")
+    )
+
+
+def join_order_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current order with its payment's amount and status (NULL when none)."""
+    payment = _current_payments_fact(spark, source_dir).select(
+        "payment_id", F.col("amount").alias("order_total"), F.col("status").alias("payment_status")
+    )
+    orders = _current(spark, source_dir, "orders").select("order_id", "payment_id")
+    return orders.join(payment, on="payment_id", how="left").select("order_id", "payment_id", "order_total", "payment_status")
+
+
+def join_order_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current order with every state and city of its user's addresses."""
+    location = gold.dimension(_current(spark, source_dir, "address")).select(
+        "user_id", F.col("state").alias("user_state"), F.col("city").alias("user_city")
+    )
+    orders = _current(spark, source_dir, "orders").select("order_id", "user_id")
+    return orders.join(location, on="user_id", how="left").select("order_id", "user_id", "user_state", "user_city")
+
+
+def distinct_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct (order_id, order_placed_date) pairs of the orders fact."""
+    return _current_orders_fact(spark, source_dir).select("order_id", "order_placed_date").distinct()
