@@ -334,13 +334,14 @@ def rating_vs_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_address_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers by address count, with their orders and orders-fact rows."""
-    return reports.user_address_fanout(
-        _current(spark, source_dir, "users"),
-        _current(spark, source_dir, "address"),
-        _current(spark, source_dir, "orders"),
-        _current_orders_fact(spark, source_dir),
-    )
+    """Customers by address count, with their orders and orders-fact rows.
+
+    Silver tables and the orders fact are written once, then read several
+    times by the report, so nothing is recomputed per use.
+    """
+    lake = new_lake(spark)
+    _orders_fact(lake, source_dir, "users")
+    return reports.user_address_fanout(lake.read("users"), lake.read("address"), lake.read("orders"), lake.read("fact_orders"))
 
 
 def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -436,8 +437,14 @@ def quarantine_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """References between current silver tables whose target is missing."""
-    return quality.orphan_reference_report(silver.current_silver(spark, landing(source_dir)))
+    """References between current silver tables whose target is missing.
+
+    The eight silver tables are loaded once, together, and the report reads
+    them back; each is used by several relations.
+    """
+    lake = new_lake(spark)
+    _load(lake, source_dir, *ENTITIES)
+    return quality.orphan_reference_report({name: lake.read(name) for name in ENTITIES})
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
