@@ -9,8 +9,10 @@ alternating two grouped minimums until nothing changes:
     value label  = min(label of its records)
     record label = min(own label, labels of its values)
 
-Each round is two joins and two map-side aggregations. The number of rounds
-grows with the longest chain of links, which is short for identity data.
+Each round is three joins and two map-side aggregations. A record also
+takes the label of the record its label names (pointer jumping), so the
+number of rounds grows with the logarithm of the longest chain of links
+rather than its length.
 Lineage is cut each round with ``DataFrame.checkpoint`` into the session's
 checkpoint folder, so a lost executor recomputes one round, not all of them.
 """
@@ -33,12 +35,12 @@ def connected_components(records: DataFrame, edges: DataFrame, max_rounds: int =
     for _ in range(max_rounds):
         value_labels = edges.join(labels, on="id").groupBy("value").agg(F.min("component").alias("_value_label"))
         offered = edges.join(value_labels, on="value").groupBy("id").agg(F.min("_value_label").alias("_offer"))
-        lowered = F.coalesce(F.col("_offer") < F.col("component"), F.lit(False))
-        updated = (
-            labels.join(offered, on="id", how="left")
-            .select("id", F.when(lowered, F.col("_offer")).otherwise(F.col("component")).alias("component"), lowered.alias("_lowered"))
-            .checkpoint()
-        )
+        # Pointer jumping: a record also takes the label of the record its
+        # label names, which halves the remaining length of every chain.
+        jumps = labels.select(F.col("id").alias("component"), F.col("component").alias("_jump"))
+        step = labels.join(offered, on="id", how="left").join(jumps, on="component", how="left")
+        new = F.least("component", F.coalesce("_offer", "component"), F.coalesce("_jump", "component"))
+        updated = step.select("id", new.alias("component"), (new < F.col("component")).alias("_lowered")).checkpoint()
         labels = updated.select("id", "component")
         # Labels only decrease; a round that lowers none is a fixed point.
         if updated.where("_lowered").limit(1).count() == 0:
