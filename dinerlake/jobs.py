@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dinerlake.functions import columns
 from dinerlake.functions.columns import (
-    epoch_to_timestamp,
     name_piece,
     phone_dashes,
     plain_seconds_to_timestamp,
@@ -468,7 +467,7 @@ def replace_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
 def format_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order landing dates and parsed placement times as dd-MM-yyyy text."""
     orders = _raw(spark, source_dir, "orders").select(
-        "order_id", epoch_to_timestamp("order_placed_date").alias("order_placed_date"), BATCH_DATE
+        "order_id", columns.epoch_to_timestamp("order_placed_date").alias("order_placed_date"), BATCH_DATE
     )
     orders = frames.format_dates(orders, ["order_placed_date"], "dd-MM-yyyy HH:mm:ss")
     return frames.format_dates(orders, [BATCH_DATE], "dd-MM-yyyy")
@@ -496,7 +495,7 @@ def epoch_plain_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
     return _raw(spark, source_dir, "payments").select(
         "payment_id",
         F.col("payment_date").alias("raw"),
-        epoch_to_timestamp("payment_date").alias("reference_ts"),
+        columns.epoch_to_timestamp("payment_date").alias("reference_ts"),
         plain_seconds_to_timestamp("payment_date").alias("plain_ts"),
     )
 

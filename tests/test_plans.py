@@ -5,7 +5,6 @@ from __future__ import annotations
 import inspect
 
 import pytest
-from pyspark.sql import functions as F
 
 from dinerlake import jobs
 from dinerlake.operators.merge import merge_into
