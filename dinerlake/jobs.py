@@ -248,12 +248,17 @@ def upsert_keyless(spark: SparkSession, source_dir: str, schedule_date: str | No
 # Reports over current silver and gold.
 
 
-def _current(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return silver.current_rows(spark, landing(source_dir), name)
+def _current(spark: SparkSession, source_dir: str, name: str, *columns: str) -> DataFrame:
+    """Current rows of an entity; with ``columns``, only those travel through the shuffles."""
+    return silver.current_rows(spark, landing(source_dir), name, columns=columns or None)
 
 
-def _current_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.fact_payments(_current(spark, source_dir, "payments"))
+ORDER_COLUMNS = ("order_placed_date", "user_id", "resturant_id", "payment_id", "delivery_status", "driver_id")
+TIMING_COLUMNS = ("order_placed_date", "estimated_delivery_time", "delivered_time", "delivery_status")
+
+
+def _current_payments_fact(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return gold.fact_payments(_current(spark, source_dir, "payments", *columns))
 
 
 def _current_orders_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,23 +271,27 @@ def _current_orders_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def restaurant_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, deliveries and revenue per restaurant per UTC day."""
     return reports.restaurant_daily_revenue(
-        _current(spark, source_dir, "orders"), _current_payments_fact(spark, source_dir)
+        _current(spark, source_dir, "orders", *ORDER_COLUMNS), _current_payments_fact(spark, source_dir, "amount", "status")
     )
 
 
 def driver_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per driver: deliveries, late deliveries and mean delivery time."""
-    return reports.driver_punctuality(_current(spark, source_dir, "orders"))
+    return reports.driver_punctuality(
+        _current(spark, source_dir, "orders", "driver_id", "order_punctuality", *TIMING_COLUMNS)
+    )
 
 
 def restaurant_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per restaurant: ratings, valid ratings and mean valid score."""
-    return reports.restaurant_rating_summary(_current(spark, source_dir, "ratings"))
+    return reports.restaurant_rating_summary(_current(spark, source_dir, "ratings", "resturant_id", "raitings"))
 
 
 def payment_method_failure_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payment method: payments, failures, declines, failing share."""
-    return reports.payment_method_failure_rates(_current_payments_fact(spark, source_dir))
+    return reports.payment_method_failure_rates(
+        _current_payments_fact(spark, source_dir, "payment_method", "status", "amount")
+    )
 
 
 def orders_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,44 +301,51 @@ def orders_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_restaurants_by_orders(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k restaurants with the most current orders."""
-    return reports.top_restaurants_by_orders(_current(spark, source_dir, "orders"), k)
+    return reports.top_restaurants_by_orders(_current(spark, source_dir, "orders", "resturant_id"), k)
 
 
 def user_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: orders, deliveries, first and last order, spend."""
-    return reports.user_order_summary(_current(spark, source_dir, "orders"), _current_payments_fact(spark, source_dir))
+    return reports.user_order_summary(
+        _current(spark, source_dir, "orders", *ORDER_COLUMNS), _current_payments_fact(spark, source_dir, "amount", "status")
+    )
 
 
 def weekly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly first-order cohorts and their activity in later weeks."""
-    return reports.weekly_cohort_retention(_current(spark, source_dir, "orders"))
+    return reports.weekly_cohort_retention(_current(spark, source_dir, "orders", "user_id", "order_placed_date"))
 
 
 def unrated_delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered orders without a rating."""
-    return reports.unrated_delivered_orders(_current(spark, source_dir, "orders"), _current(spark, source_dir, "ratings"))
+    return reports.unrated_delivered_orders(
+        _current(spark, source_dir, "orders", *ORDER_COLUMNS), _current(spark, source_dir, "ratings", "order_id")
+    )
 
 
 def payment_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment ids whose order and payment do not agree."""
     return reports.payment_order_reconciliation(
-        _current(spark, source_dir, "orders"), _current(spark, source_dir, "payments")
+        _current(spark, source_dir, "orders", "payment_id", "delivery_status"),
+        _current(spark, source_dir, "payments", "status"),
     )
 
 
 def delivery_time_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries, mean minutes and mean delay by UTC hour of placement."""
-    return reports.delivery_time_by_hour(_current(spark, source_dir, "orders"))
+    return reports.delivery_time_by_hour(_current(spark, source_dir, "orders", *TIMING_COLUMNS))
 
 
 def menu_price_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per restaurant: menu size and the range and mean of readable prices."""
-    return reports.menu_price_stats(_current(spark, source_dir, "menu"))
+    return reports.menu_price_stats(_current(spark, source_dir, "menu", "resturant_id", "price"))
 
 
 def rating_vs_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean valid rating of delayed versus on-time orders."""
-    return reports.rating_vs_punctuality(_current(spark, source_dir, "orders"), _current(spark, source_dir, "ratings"))
+    return reports.rating_vs_punctuality(
+        _current(spark, source_dir, "orders", "order_punctuality"), _current(spark, source_dir, "ratings", "order_id", "raitings")
+    )
 
 
 def user_address_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,42 +362,45 @@ def user_address_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per UTC order day: orders, deliveries, cancellations, customers, revenue, rated orders."""
     return reports.daily_kpis(
-        _current(spark, source_dir, "orders"),
-        _current_payments_fact(spark, source_dir),
-        _current(spark, source_dir, "ratings"),
+        _current(spark, source_dir, "orders", *ORDER_COLUMNS),
+        _current_payments_fact(spark, source_dir, "amount", "status"),
+        _current(spark, source_dir, "ratings", "order_id"),
     )
 
 
 def driver_daily_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per driver per UTC day: deliveries and delivery minutes."""
-    return reports.driver_daily_workload(_current(spark, source_dir, "orders"))
+    return reports.driver_daily_workload(_current(spark, source_dir, "orders", "driver_id", *TIMING_COLUMNS))
 
 
 def delivery_delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery delay against the estimate in five-minute buckets."""
-    return reports.delivery_delay_histogram(_current(spark, source_dir, "orders"))
+    return reports.delivery_delay_histogram(_current(spark, source_dir, "orders", *TIMING_COLUMNS))
 
 
 def payment_latency_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payment method: seconds from placing an order to paying it."""
     return reports.payment_latency_by_method(
-        _current(spark, source_dir, "orders"), _current(spark, source_dir, "payments")
+        _current(spark, source_dir, "orders", "payment_id", "order_placed_date"),
+        _current(spark, source_dir, "payments", "payment_method", "payment_date"),
     )
 
 
 def approx_distinct_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per UTC day."""
-    return reports.approx_distinct_users_daily(_current(spark, source_dir, "orders"))
+    return reports.approx_distinct_users_daily(_current(spark, source_dir, "orders", "user_id", "order_placed_date"))
 
 
 def approx_delivery_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery minutes per restaurant."""
-    return reports.approx_delivery_time_percentiles(_current(spark, source_dir, "orders"))
+    return reports.approx_delivery_time_percentiles(
+        _current(spark, source_dir, "orders", "resturant_id", *TIMING_COLUMNS)
+    )
 
 
 def approx_heavy_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurants receiving at least 1% of all current orders."""
-    return reports.approx_heavy_restaurants(_current(spark, source_dir, "orders"))
+    return reports.approx_heavy_restaurants(_current(spark, source_dir, "orders", "resturant_id"))
 
 
 # Histories.

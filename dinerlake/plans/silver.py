@@ -132,17 +132,31 @@ def current_rows(
     keys: Sequence[str] | None = None,
     update_columns: Sequence[str] | None = None,
     before: str | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The silver table that replaying every batch would leave, as a plan.
 
     Nothing is written: this is the same upsert a replay performs, computed
     from the landing in one pass, for reports that need current rows without
     a lake. It raises on conflicting rows in a batch, like a load.
+
+    ``columns`` keeps only those columns (with the keys and ``load_date``)
+    through the shuffles. Two batch rows that differ only in a dropped
+    column are still told apart by a 64-bit fingerprint of the whole
+    cleaned row, so the conflict check keeps its meaning.
     """
     e = entity(name)
     keys = e.keys if keys is None else tuple(keys)
     bronze = select_batches(landing.read_all(spark, e.name, e.schema), before=before)
-    return merge_into(None, e.cleaned(bronze, F.col(BATCH_DATE)), keys, update_columns=update_columns, order_by="load_date")
+    cleaned = e.cleaned(bronze, F.col(BATCH_DATE))
+    if columns is not None:
+        kept = [c for c in cleaned.columns if c in keys or c in columns or c == "load_date"]
+        values = [c for c in cleaned.columns if c not in keys]
+        # xxhash64 skips NULL inputs, so the NULL pattern is hashed as well.
+        nulls = [F.col(c).isNull() for c in values]
+        cleaned = cleaned.select(*kept, F.xxhash64(*values, *nulls).alias("__fingerprint"))
+    current = merge_into(None, cleaned, keys, update_columns=update_columns, order_by="load_date")
+    return current.drop("__fingerprint") if columns is not None else current
 
 
 def current_silver(spark: SparkSession, landing: Landing) -> dict[str, DataFrame]:

@@ -109,3 +109,17 @@ def test_quarantine_rows_are_written_unchanged(spark, odd_dir):
     expected = tables["orders"].where(F.col("order_id").isNull())
     assert_same_rows(written.select(*expected.columns).collect(), expected.collect())
     assert counts.agg(F.sum("rejected_rows")).first()[0] == expected.count()
+
+
+def test_pruned_current_rows_still_see_conflicts(spark, tmp_path):
+    # Made-up users for the test: two rows of one user in one batch that
+    # differ only in columns a report does not read, NULLs swapped.
+    rows = [
+        (7, "Ada Park", None, "pw", "555.1", "2024-03-01"),
+        (7, "Ada Park", "555.1", "pw", None, "2024-03-01"),
+    ]
+    schema = "user_id long, name string, email string, password string, phone string, batch_date string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "bronze_users.parquet"))
+    pruned = silver.current_rows(spark, BatchTable(str(tmp_path)), "users", columns=["first_name"])
+    with pytest.raises(Exception, match="DINERLAKE_CONFLICTING_KEY"):
+        pruned.collect()
