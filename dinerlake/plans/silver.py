@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dinerlake.operators.frames import null_key_rows
 from dinerlake.operators.merge import ConflictingKeyError, is_conflict_error, merge_into
 from dinerlake.plans.entities import ENTITIES, Entity, entity
+from dinerlake.plans.steps import run_together
 from dinerlake.sources.readers import BATCH_DATE, Landing
 from dinerlake.sources.tables import Lakehouse
 
@@ -81,8 +82,6 @@ def upsert_batches(
     is replaced by the batch as it is.
     """
     keys = e.keys if keys is None else tuple(keys)
-    if keys:
-        lake.write_quarantine(null_key_rows(bronze, keys), e.name)
     cleaned = e.cleaned(bronze, F.col(BATCH_DATE))
     merged = merge_into(
         lake.read_or_none(e.name),
@@ -92,8 +91,14 @@ def upsert_batches(
         add_new_columns=add_new_columns,
         order_by="load_date",
     )
+    steps = [lambda: lake.replace(merged, e.name, LAYER, bucket_by=keys or None)]
+    if keys:
+        # The quarantine write reads only rows with a NULL key, a filter the
+        # Parquet scan can answer from row-group NULL counts; it runs beside
+        # the merge as its own job.
+        steps.append(lambda: lake.write_quarantine(null_key_rows(bronze, keys), e.name))
     try:
-        return lake.replace(merged, e.name, LAYER, bucket_by=keys or None)
+        return run_together(steps)[0]
     except Exception as error:
         if is_conflict_error(error):
             raise ConflictingKeyError(f"{e.name}: a batch holds different rows for one key") from error
