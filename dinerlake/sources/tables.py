@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARANTINE_FOLDER = "quarantine"
+# Partition column of keyed silver tables: the month ('yyyy-MM') of a key's
+# first load. It never changes for a key, so a merge rewrites only the
+# partitions its keys live in. ``Lakehouse.read`` leaves it out.
+PARTITION_COLUMN = "first_load_month"
 
 
 def _token() -> str:
@@ -82,20 +86,50 @@ class Lakehouse:
         """The whole table, or the rows that satisfy ``condition``.
 
         A condition on plain columns reaches the Parquet scan as a pushed
-        filter.
+        filter. The storage partition column is left out.
         """
-        df = self.spark.table(self.name(table))
-        return df.where(condition) if condition is not None else df
+        df = self.stored(table)
+        df = df.where(condition) if condition is not None else df
+        return df.drop(PARTITION_COLUMN)
+
+    def stored(self, table: str) -> DataFrame:
+        """The table as stored, partition column included."""
+        return self.spark.table(self.name(table))
 
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
+    def stored_or_none(self, table: str) -> DataFrame | None:
+        return self.stored(table) if self.exists(table) else None
+
+    def _write_staged(
+        self,
+        df: DataFrame,
+        table: str,
+        layer: str,
+        bucket_by: Sequence[str] | None,
+        partition_by: Sequence[str] | None,
+    ) -> tuple[str, str]:
+        """Write ``df`` as a new version folder under a staging table name."""
+        self.create_database()
+        token = _token()
+        staged = self.name(f"{table}__staged_{token}")
+        path = f"{self.table_root(layer, table)}/v_{token}"
+        writer = df.write.format("parquet").mode("errorifexists").option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            writer = writer.bucketBy(self.buckets, *bucket_by)
+        writer.saveAsTable(staged)
+        return staged, path
+
     def replace(
         self,
         df: DataFrame,
         table: str,
         layer: str,
         bucket_by: Sequence[str] | None = None,
+        partition_by: Sequence[str] | None = None,
     ) -> DataFrame:
         """Replace a table with ``df``, schema included, and return the new table.
 
@@ -103,17 +137,44 @@ class Lakehouse:
         version folder under a staging name, then the staging table takes
         the table's name. ``df`` may read the table being replaced.
         """
-        self.create_database()
-        token = _token()
-        staged = self.name(f"{table}__staged_{token}")
-        writer = df.write.format("parquet").mode("errorifexists").option("path", f"{self.table_root(layer, table)}/v_{token}")
-        if bucket_by:
-            writer = writer.bucketBy(self.buckets, *bucket_by)
-        writer.saveAsTable(staged)
+        staged, _ = self._write_staged(df, table, layer, bucket_by, partition_by)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name(table)}")
         return self.read(table)
 
+    def replace_partitions(
+        self,
+        df: DataFrame,
+        table: str,
+        layer: str,
+        bucket_by: Sequence[str] | None = None,
+        partition_column: str = PARTITION_COLUMN,
+    ) -> DataFrame:
+        """Replace only the partitions of a partitioned table that ``df`` holds.
+
+        ``df`` must hold every row those partitions should keep. Its rows are
+        written as a new version folder, then each partition it holds is
+        pointed at its new folder (or added); other partitions are not read
+        or written. Each partition switches atomically; a run that stops
+        between partitions leaves every partition whole, and re-running an
+        idempotent merge finishes the job.
+        """
+        staged, path = self._write_staged(df, table, layer, bucket_by, [partition_column])
+        name = self.name(table)
+        existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for row in self.spark.sql(f"SHOW PARTITIONS {staged}").collect():
+            spec = row[0]
+            value = spec.split("=", 1)[1]
+            location = f"{path}/{spec}"
+            clause = f"PARTITION ({partition_column} = '{value}')"
+            if spec in existing:
+                self.spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION '{location}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD {clause} LOCATION '{location}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        self.spark.sql(f"REFRESH TABLE {name}")
+        return self.read(table)
+
     def write_quarantine(self, rows: DataFrame, entity: str, partition_by: str = "batch_date") -> None:
         """Write rejected rows unchanged, one folder per entity and batch.
 

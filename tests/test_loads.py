@@ -123,3 +123,25 @@ def test_pruned_current_rows_still_see_conflicts(spark, tmp_path):
     pruned = silver.current_rows(spark, BatchTable(str(tmp_path)), "users", columns=["first_name"])
     with pytest.raises(Exception, match="DINERLAKE_CONFLICTING_KEY"):
         pruned.collect()
+
+
+def partition_locations(spark, table: str) -> dict[str, str]:
+    out = {}
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        column, value = spec.split("=", 1)
+        rows = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({column} = '{value}')").collect()
+        out[spec] = next(r.data_type for r in rows if r.col_name == "Location")
+    return out
+
+
+def test_daily_merge_rewrites_only_touched_partitions(spark, small_dir):
+    src = BatchTable(small_dir)
+    target = lake(spark)
+    silver.load_incremental(target, src, "orders", before="2024-04-20")
+    before = partition_locations(spark, target.name("orders"))
+    silver.load_incremental(target, src, "orders", "2024-04-20")
+    after = partition_locations(spark, target.name("orders"))
+    assert before["first_load_month=2024-03"] == after["first_load_month=2024-03"]
+    assert before["first_load_month=2024-04"] != after["first_load_month=2024-04"]
+    replay = silver.current_rows(spark, src, "orders", before="2024-04-21")
+    assert sorted(target.read("orders").collect()) == sorted(replay.collect())
