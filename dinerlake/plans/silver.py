@@ -75,7 +75,7 @@ def load_full(lake: Lakehouse, landing: Landing, name: str, schedule_date: str)
 
 def _months(df: DataFrame) -> list[str]:
     """The distinct partition months of a frame: a handful of values."""
-    return [r[0] for r in df.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None]
+    return sorted(r[0] for r in df.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
 
 
 def merge_batches(
@@ -110,7 +110,7 @@ def merge_batches(
         return lake.replace(merged, e.name, LAYER, bucket_by=keys, partition_by=[PARTITION_COLUMN])
     batch_keys = source.where(keys_present(keys)).select(*keys).distinct()
     matched = stored.select(*keys, PARTITION_COLUMN).join(batch_keys, on=list(keys))
-    touched = sorted(set(_months(matched)) | set(_months(source)))
+    touched = _months(matched.select(PARTITION_COLUMN).unionByName(source.select(PARTITION_COLUMN)))
     target = stored.where(F.col(PARTITION_COLUMN).isin(touched))
     merged = merge_into(target, source, keys, update_columns=update_columns, order_by="load_date")
     return lake.replace_partitions(merged, e.name, LAYER, bucket_by=keys)
