@@ -145,3 +145,14 @@ def test_daily_merge_rewrites_only_touched_partitions(spark, small_dir):
     assert before["first_load_month=2024-04"] != after["first_load_month=2024-04"]
     replay = silver.current_rows(spark, src, "orders", before="2024-04-21")
     assert sorted(target.read("orders").collect()) == sorted(replay.collect())
+
+
+def test_full_daily_run_replaces_silver_with_the_day(spark, small_dir):
+    src = BatchTable(small_dir)
+    target = lake(spark)
+    silver.load_incremental(target, src, "orders", before="2024-03-10")
+    counts = dict(runs.daily_load_run(target, src, "2024-03-10", "full").collect())
+    for name, e in ENTITIES.items():
+        day = src.read_batch(spark, name, e.schema, "2024-03-10").count()
+        assert counts[name] == day
+    assert counts["fact_payments"] == counts["payments"]
