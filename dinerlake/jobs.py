@@ -421,6 +421,16 @@ def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.order_status_history(_raw(spark, source_dir, "orders"))
 
 
+def payment_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status changes of each payment across landing batches."""
+    return history.payment_status_history(_raw(spark, source_dir, "payments"))
+
+
+def menu_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price changes of each menu item across landing batches."""
+    return history.menu_price_history(_raw(spark, source_dir, "menu"))
+
+
 # Data quality.
 
 

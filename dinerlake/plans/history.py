@@ -46,23 +46,39 @@ def users_history(bronze_users: DataFrame) -> DataFrame:
     )
 
 
-def order_status_history(bronze_orders: DataFrame) -> DataFrame:
-    """Each order's delivery-status changes across landing batches.
+def change_history(bronze: DataFrame, key: str, column: str, previous: str) -> DataFrame:
+    """Each key's changes of one column across landing batches.
 
-    One row per (order, batch) whose status differs from the order's
-    previous batch; the first batch counts, with a NULL previous status.
-    Statuses compare exactly and a change to or from NULL counts.
+    One row per (key, batch) whose value differs from the key's previous
+    batch; the first batch counts, with a NULL previous value. Values
+    compare exactly and a change to or from NULL counts. Rows with a NULL
+    key are left out and exact copies collapse first.
     """
-    statuses = (
-        bronze_orders.where(F.col("order_id").isNotNull()).select("order_id", BATCH_DATE, "delivery_status").distinct()
-    )
-    by_batch = Window.partitionBy("order_id").orderBy(BATCH_DATE)
-    with_prev = statuses.select(
-        "order_id",
+    values = bronze.where(F.col(key).isNotNull()).select(key, BATCH_DATE, column).distinct()
+    # The value breaks ties, so a batch holding two values for a key still
+    # gives one deterministic order.
+    by_batch = Window.partitionBy(key).orderBy(BATCH_DATE, column)
+    with_prev = values.select(
+        key,
         BATCH_DATE,
-        "delivery_status",
-        F.lag("delivery_status").over(by_batch).alias("previous_status"),
+        column,
+        F.lag(column).over(by_batch).alias(previous),
         F.row_number().over(by_batch).alias("_n"),
     )
     first = F.col("_n") == 1
-    return with_prev.where(first | ~F.col("delivery_status").eqNullSafe(F.col("previous_status"))).drop("_n")
+    return with_prev.where(first | ~F.col(column).eqNullSafe(F.col(previous))).drop("_n")
+
+
+def order_status_history(bronze_orders: DataFrame) -> DataFrame:
+    """Each order's delivery-status changes across landing batches."""
+    return change_history(bronze_orders, "order_id", "delivery_status", "previous_status")
+
+
+def payment_status_history(bronze_payments: DataFrame) -> DataFrame:
+    """Each payment's status changes across landing batches (Pending, then final)."""
+    return change_history(bronze_payments, "payment_id", "status", "previous_status")
+
+
+def menu_price_history(bronze_menu: DataFrame) -> DataFrame:
+    """Each menu item's price changes across landing batches, as sent."""
+    return change_history(bronze_menu, "menu_id", "price", "previous_price")

@@ -62,3 +62,17 @@ def test_merge_into_bucketed_table_shuffles_only_the_batch(spark, small_dir):
         assert text.count("Exchange hashpartitioning(order_id") >= 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_collapse_aggregates_before_shuffling(spark):
+    # Key 1 holds a third of all rows, every one an exact copy of the others.
+    rows = spark.range(3000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 1 ELSE id + 10 END AS k",
+        "CASE WHEN id % 3 = 0 THEN 'copy' ELSE CAST(id AS STRING) END AS v",
+        "'2024-03-01' AS day",
+    )
+    merged = merge_into(None, rows, ["k"], order_by="day")
+    assert merged.count() == 2001
+    text = merged._jdf.queryExecution().executedPlan().toString()
+    below_first_shuffle = text[text.rindex("Exchange hashpartitioning") :]
+    assert "partial_min" in below_first_shuffle and "partial_max" in below_first_shuffle
