@@ -18,6 +18,7 @@ table without shuffling it; only the day's batch moves.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -31,6 +32,7 @@ QUARANTINE_FOLDER = "quarantine"
 # first load. It never changes for a key, so a merge rewrites only the
 # partitions its keys live in. ``Lakehouse.read`` leaves it out.
 PARTITION_COLUMN = "first_load_month"
+_PARTITION_VALUE = re.compile(r"[0-9]{4}-[0-9]{2}")
 
 
 def _token() -> str:
@@ -165,6 +167,8 @@ class Lakehouse:
         for row in self.spark.sql(f"SHOW PARTITIONS {staged}").collect():
             spec = row[0]
             value = spec.split("=", 1)[1]
+            if not _PARTITION_VALUE.fullmatch(value):
+                raise ValueError(f"partition value {value!r} of {name} is not a yyyy-MM month")
             location = f"{path}/{spec}"
             clause = f"PARTITION ({partition_column} = '{value}')"
             if spec in existing:
