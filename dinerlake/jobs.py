@@ -485,6 +485,11 @@ def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.identity_groups(_current(spark, source_dir, "users"))
 
 
+def driver_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver accounts grouped by shared email or phone, transitively."""
+    return identity.identity_groups(_current(spark, source_dir, "drivers", "email", "phone"), "driver_id")
+
+
 # Column operators on raw and silver tables.
 
 

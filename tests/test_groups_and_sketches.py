@@ -47,6 +47,13 @@ def test_identity_groups_match_union_find(spark, medium_dir):
     assert any(size > 1 for _, _, size in got)
 
 
+def test_driver_groups_match_union_find(spark, medium_dir):
+    drivers = silver.current_rows(spark, BatchTable(medium_dir), "drivers")
+    expected = union_find([tuple(r) for r in drivers.select("driver_id", "email", "phone").collect()])
+    got = sorted(tuple(r) for r in jobs.driver_identity_groups(spark, medium_dir).collect())
+    assert got == expected
+
+
 def test_chains_link_through_both_attributes(spark):
     # Made-up accounts: 1-2 share an email, 2-3 a phone, 4 is alone.
     users = spark.createDataFrame(
