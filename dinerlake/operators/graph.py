@@ -1,20 +1,17 @@
-"""Connected components of records linked through shared attribute values.
+"""Connected components of records linked in pairs or through shared values.
 
 Records that share an attribute value (an email, a phone) are linked, and
-links chain. Instead of materialising every pair of records that share a
-value, which grows with the square of a popular value's records, the graph
-is kept bipartite: record → value edges only. Labels then propagate by
-alternating two grouped minimums until nothing changes:
-
-    value label  = min(label of its records)
-    record label = min(own label, labels of its values)
-
-Each round is three joins and two map-side aggregations. A record also
-takes the label of the record its label names (pointer jumping), so the
-number of rounds grows with the logarithm of the longest chain of links
-rather than its length.
-Lineage is cut each round with ``DataFrame.checkpoint`` into the session's
-checkpoint folder, so a lost executor recomputes one round, not all of them.
+links chain. Instead of every pair of records that share a value, which
+grows with the square of a popular value's records, each record is linked to
+the smallest record of its value.
+
+Links are then turned into stars, in alternating steps. A large step links
+each record's larger neighbours to its smallest neighbour; a small step links
+its smaller neighbours, and itself, to that one. Neither parts a component,
+and together they shorten every chain by a factor in each round, so the
+number of rounds grows with the logarithm of the longest chain. Lineage is
+cut each round with ``DataFrame.checkpoint`` into the session's checkpoint
+folder, so a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -23,26 +20,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(records: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
+    """Label linked ids with the smallest id that links reach.
+
+    ``links`` has two columns of ids, in any order and direction. Returns
+    ``id`` and ``component`` for every id in a link to another one.
+    """
+    a, b = links.columns
+    pairs = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("id"), F.least(a, b).alias("to"))
+    pairs, before = pairs.distinct().checkpoint(), None
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("to").alias("id"), F.col("id").alias("to")))
+        least = both.groupBy("id").agg(F.least(F.min("to"), F.first("id")).alias("_least"))
+        large = both.join(least, "id").where("to > id").select(F.col("to").alias("id"), F.col("_least").alias("to"))
+        large = large.where("id != to").distinct()
+        least = large.groupBy("id").agg(F.min("to").alias("_least"))
+        small = large.join(least, "id")
+        small = small.where("to != _least").select(F.col("to").alias("id"), F.col("_least").alias("to"))
+        pairs = small.unionByName(least.select("id", F.col("_least").alias("to"))).distinct().checkpoint()
+        # Stars stay as they are, so an unchanged set of links is the end.
+        row = F.xxhash64("id", "to").cast("decimal(38,0)")
+        now = pairs.agg(F.count("id"), F.sum(row), F.sum(F.pmod(row, F.lit(1_000_003)))).first()
+        if now == before:
+            return pairs.select("id", F.col("to").alias("component"))
+        before = now
+
+
+def connected_components(records: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each record with the smallest record id of its component.
 
     ``records`` has one column ``id``; ``edges`` has ``id`` and ``value``
     (records without edges form their own component). Returns ``id`` and
     ``component``.
     """
-    edges = edges.select("id", "value").distinct().checkpoint()
-    labels = records.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        value_labels = edges.join(labels, on="id").groupBy("value").agg(F.min("component").alias("_value_label"))
-        offered = edges.join(value_labels, on="value").groupBy("id").agg(F.min("_value_label").alias("_offer"))
-        # Pointer jumping: a record also takes the label of the record its
-        # label names, which halves the remaining length of every chain.
-        jumps = labels.select(F.col("id").alias("component"), F.col("component").alias("_jump"))
-        step = labels.join(offered, on="id", how="left").join(jumps, on="component", how="left")
-        new = F.least("component", F.coalesce("_offer", "component"), F.coalesce("_jump", "component"))
-        updated = step.select("id", new.alias("component"), (new < F.col("component")).alias("_lowered")).checkpoint()
-        labels = updated.select("id", "component")
-        # Labels only decrease; a round that lowers none is a fixed point.
-        if updated.where("_lowered").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    edges = edges.select("id", "value").where("value is not null").distinct()
+    first = edges.groupBy("value").agg(F.min("id").alias("_first"))
+    labels = component_labels(edges.join(first, "value").select("id", "_first"))
+    labelled = records.select("id").distinct().join(labels, "id", "left")
+    return labelled.select("id", F.coalesce("component", "id").alias("component"))
