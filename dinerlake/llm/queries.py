@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinerlake.llm import exact_dedup, license_scan, mixing, packing, quality, token_files
+from dinerlake.llm import exact_dedup, license_scan, mixing, packing, quality, shingle_join, token_files
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,3 +45,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences that each document names or quotes."""
     return license_scan.license_labels(documents(spark, source_dir))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that links of shingle similarity connect."""
+    return shingle_join.similar_groups(documents(spark, source_dir))
