@@ -6,8 +6,9 @@ Each function takes a session and the folder that holds the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dinerlake.llm import exact_dedup, license_scan, mixing, packing, quality, shingle_join, token_files
+from dinerlake.llm import exact_dedup, license_scan, line_dedup, mixing, packing, quality, shingle_join, token_files
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,3 +51,10 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that links of shingle similarity connect."""
     return shingle_join.similar_groups(documents(spark, source_dir))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which lines of each document repeat an earlier line, give or take one word."""
+    rows = documents(spark, source_dir).withColumn("row", F.monotonically_increasing_id())
+    found = line_dedup.repeated_lines(rows)
+    return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
