@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlake.llm import exact_dedup, license_scan, line_dedup, mixing, packing, quality, shingle_join, token_files
+from dinerlake.llm import exact_dedup, license_scan, line_dedup, mixing, packing, quality, repeated_text, shingle_join, token_files
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,3 +58,8 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = documents(spark, source_dir).withColumn("row", F.monotonically_increasing_id())
     found = line_dedup.repeated_lines(rows)
     return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that repeat earlier text."""
+    return repeated_text.without_repeats(documents(spark, source_dir)).drop("kept")
