@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlake.llm import exact_dedup, license_scan, line_dedup, mixing, packing, quality, repeated_text, shingle_join, token_files
+from dinerlake.llm import exact_dedup, language_model, license_scan, line_dedup, mixing, packing, quality, repeated_text, shingle_join, token_files
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,3 +63,8 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without the strings of 100 bytes that repeat earlier text."""
     return repeated_text.without_repeats(documents(spark, source_dir)).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a log-bilinear model and under word counts."""
+    return language_model.score_documents(documents(spark, source_dir))

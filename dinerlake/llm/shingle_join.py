@@ -172,15 +172,12 @@ def _countable(pairs: DataFrame) -> DataFrame:
     return counted.where(_reachable(F.col("c") + F.greatest("rest", "rest2")))
 
 
-def similar_groups(docs: DataFrame, blocks: int | None = None) -> DataFrame:
-    """One row per document: ``n_shingles`` and ``component_id``, the smallest doc_id that links reach.
+def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
+    """``row``, ``doc_id``, ``n_shingles`` and ``component``, a row of the group, for each document.
 
-    A text of fewer than five words is one shingle as a whole. Null and empty
-    texts have none and link with nothing. Rows with a null doc_id take part;
-    a group of only such rows has a null component_id.
+    ``numbered`` has ``row``, ``doc_id`` and ``text``.
     """
-    blocks = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    blocks = blocks or 2 * int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     matrix = stored(shared_shingles(numbered, blocks), "shingle-matrix")
     known = matrix.where("hash is null").select("row", "doc_id", "n", "d1", "d2")
     # Documents with equal sets take part once.
@@ -220,6 +217,27 @@ def similar_groups(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     more = _links(_countable(outside).select("a", "b"), sets)
     labels = component_labels(links.unionByName(more)).withColumnRenamed("id", "first")
     whole = known.join(same, ["d1", "d2", "n"], "left").join(labels, "first", "left")
-    whole = whole.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "row").alias("component"))
+    return whole.select("row", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "row").alias("component"))
+
+
+def similar_groups(docs: DataFrame, blocks: int | None = None) -> DataFrame:
+    """One row per document: ``n_shingles`` and ``component_id``, the smallest doc_id that links reach.
+
+    A text of fewer than five words is one shingle as a whole. Null and empty
+    texts have none and link with nothing. Rows with a null doc_id take part;
+    a group of only such rows has a null component_id.
+    """
+    whole = labelled_rows(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), blocks)
     least = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return whole.join(least, "component").select("doc_id", "n_shingles", "component_id")
+
+
+def first_of_groups(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the document of the smallest doc_id of each group.
+
+    Documents without words are in no group and stay.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "shingle-documents")
+    whole = labelled_rows(rows.select(F.col("_row").alias("row"), "doc_id", "text"))
+    first = whole.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("_row"))
+    return rows.join(first.select("_row"), "_row", "left_semi").select(*docs.columns)
