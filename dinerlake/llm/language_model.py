@@ -52,7 +52,7 @@ def word_slices(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for k, batch in enumerate(slices(batches)):
+        for k, batch in enumerate(slices(batches, limit=10_000_000)):
             if not batch.num_rows:
                 continue
             lists = pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), "").cast(pa.large_string()))

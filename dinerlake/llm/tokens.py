@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 CACHED_WORDS = 1_000_000
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 _encoders: dict[int, "WordEncoder"] = {}
 
 
@@ -101,11 +101,11 @@ class SharedTokenizer:
         return _encoders[key]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds a bounded size of text, or one row."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = (np.cumsum(size, dtype=np.int64) - size) // SLICE_BYTES
+        part = (np.cumsum(size, dtype=np.int64) - size) // limit
         cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(size)]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
