@@ -155,18 +155,18 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     text has the words taken in that pass, in order, with the white space
     after them, and ``n_chars``, where there is such a column, is its length.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "mixing-documents")
-    sizes = stored(rows.select("row", "doc_id", "source", F.size(words_of("text")).cast("long").alias("size")), "mixing-sizes")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing-documents")
+    sizes = stored(rows.select(F.col("_row").alias("row"), "doc_id", "source", F.size(words_of("text")).cast("long").alias("size")), "mixing-sizes")
     targets = stored(source_targets(sizes), "mixing-targets")
     placed = place_in_sources(sizes, targets)
     blocks = targets.select("source_no", F.ceil(F.col("source_size") / BLOCK_WORDS).alias("_blocks"))
     slots = mix_slots(targets).join(blocks, "source_no").withColumn("shard", F.floor(F.col("slot") / F.col("_blocks")))
-    passes = mixed_pieces(placed, slots).groupBy("row", F.col("shard").alias("_pass"))
+    passes = mixed_pieces(placed, slots).groupBy(F.col("row").alias("_row"), F.col("shard").alias("_pass"))
     passes = passes.agg(F.sort_array(F.collect_list(F.struct("start", "taken"))).alias("_pieces"), F.sum("taken").alias("_taken"))
     spaced = F.regexp_extract_all(F.ltrim("text"), F.lit("[^ \\t-\\r]+[ \\t-\\r]*"), F.lit(0))
     part = F.flatten(F.transform("_pieces", lambda p: F.slice(F.col("_spaced"), p["start"] + 1, p["taken"])))
-    joined = rows.join(passes, "row").join(sizes.select("row", "size"), "row")
-    whole = F.col("_taken") == F.col("size")
+    joined = rows.join(passes, "_row").join(sizes.select(F.col("row").alias("_row"), F.col("size").alias("_size")), "_row")
+    whole = F.col("_taken") == F.col("_size")
     joined = joined.withColumn("_spaced", F.when(~whole, spaced))
     joined = joined.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(part, "")))
     if "n_chars" in docs.columns:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake.llm.storage import stored
-from dinerlake.llm.tokens import slices
+from dinerlake.llm.tokens import repeats_last, repeats_neighbour, slices
 
 STRING = 100
 ANCHOR = 40
@@ -164,17 +164,16 @@ def repeated_anchors(docs: DataFrame, blocks: int) -> DataFrame:
         entries, head = np.concatenate(parts), np.concatenate(heads)
         order = np.argsort(entries["gram"], kind="stable")
         entries = entries[order]
-        same = np.concatenate([[False], entries["gram"][1:] == entries["gram"][:-1]])
-        entries = entries[same | np.append(same[1:], False)]
+        entries = entries[repeats_neighbour(entries["gram"])]
         row, first, doc_id, named = head[entries["doc"]].T
         start = entries["start"] + first
         order = np.lexsort((start, row, doc_id, named, entries["around"], entries["gram"]))
         entries, row, start = entries[order], row[order], start[order]
         gram, around = entries["gram"], entries["around"]
-        like_last = np.concatenate([[False], (gram[1:] == gram[:-1]) & (around[1:] == around[:-1])])
+        like_last = repeats_last(gram, around)
         # A gram with one kind of surroundings is settled by that alone.
-        group = np.cumsum(np.concatenate([[True], gram[1:] != gram[:-1]])) - 1 if len(gram) else np.zeros(0, np.int64)
-        kinds = np.bincount(group, ~like_last) if len(gram) else np.zeros(0)
+        group = np.cumsum(~repeats_last(gram)) - 1
+        kinds = np.bincount(group, ~like_last)
         keep = like_last | (kinds[group] > 1)
         columns = {
             "row": row,

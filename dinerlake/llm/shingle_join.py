@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake.llm.storage import stored
-from dinerlake.llm.tokens import slices
+from dinerlake.llm.tokens import repeats_last, repeats_neighbour, slices
 from dinerlake.operators.graph import component_labels
 
 SHINGLE = 5
@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.concatenate([[0], np.cumsum(keep)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
     hashes = own[at[keep]]
     run = hashes.copy()
-    for k in range(1, SHINGLE):
+    for k in range(1, min(SHINGLE, len(run))):
         run[: len(run) - k] = mixed(run[: len(run) - k] + hashes[k:] * np.uint64(2 * k + 1))
     out, sizes = [], []
     for a, b in zip(ends.tolist(), ends[1:].tolist()):
@@ -98,8 +98,7 @@ def shared_shingles(docs: DataFrame, blocks: int) -> DataFrame:
             known = pa.RecordBatch.from_pydict({"row": rows, "doc_id": batch.column("doc_id").cast(pa.int64()), "n": sizes, "d1": digests[0], "d2": digests[1]})
             order = np.argsort(hashes, kind="stable")
             hashes, owner = hashes[order], np.repeat(rows, sizes)[order]
-            like_last = np.concatenate([[False], hashes[1:] == hashes[:-1]])
-            twice = like_last | np.append(like_last[1:], False)
+            like_last, twice = repeats_last(hashes), repeats_neighbour(hashes)
             # Shingles that the slice has twice are known to be shared. Their
             # cells need no comparison; a pair of marks tells the other slices.
             cells = pa.RecordBatch.from_pydict({"row": owner[twice], "hash": hashes[twice].view(np.int64)})
@@ -138,8 +137,7 @@ def shared_shingles(docs: DataFrame, blocks: int) -> DataFrame:
             own, owner = np.concatenate(hashes), np.concatenate(owners)
             order = np.argsort(own, kind="stable")
             own, owner = own[order], owner[order]
-            like_last = np.concatenate([[False], own[1:] == own[:-1]])
-            shared = (like_last | np.append(like_last[1:], False)) & (owner >= 0)
+            shared = repeats_neighbour(own) & (owner >= 0)
             cells = {"row": owner[shared], "hash": own[shared].view(np.int64)}
             count = len(cells["row"])
             ready.append(pa.table({f.name: pa.array(cells[f.name]) if f.name in cells else pa.nulls(count, f.type) for f in schema}))

@@ -101,6 +101,20 @@ class SharedTokenizer:
         return _encoders[key]
 
 
+def repeats_last(*columns: np.ndarray) -> np.ndarray:
+    """Whether each place of sorted columns equals the place before it."""
+    same = np.ones(max(len(columns[0]) - 1, 0), bool)
+    for c in columns:
+        same &= c[1:] == c[:-1]
+    return np.concatenate([[False], same])[: len(columns[0])]
+
+
+def repeats_neighbour(column: np.ndarray) -> np.ndarray:
+    """Whether each place of a sorted column equals the one before or after it."""
+    last = repeats_last(column)
+    return last | np.append(last[1:], False)[: len(last)]
+
+
 def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds a bounded size of text, or one row."""
     for batch in batches:
