@@ -153,12 +153,12 @@ def _reachable(overlap: Column | str) -> Column:
     return (100 + PERCENT) * overlap >= PERCENT * (F.col("n") + F.col("n2"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of rows ``a`` and ``b`` whose whole sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of rows ``a`` and ``b`` with the ``overlap`` of their whole sets."""
     left = sets.select(F.col("row").alias("a"), "n", "shared")
     right = sets.select(F.col("row").alias("b"), F.col("n").alias("n2"), F.col("shared").alias("shared2"))
-    overlap = F.size(F.array_intersect("shared", "shared2"))
-    return stored(pairs.join(left, "a").join(right, "b").where(_reachable(overlap)).select("a", "b"), "shingle-links")
+    overlap = F.size(F.array_intersect("shared", "shared2")).alias("overlap")
+    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "n", "n2", overlap), "shingle-pairs")
 
 
 def _countable(pairs: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     # by hash. Similar documents share one of their first n - 0.75 n + 1.
     unshared = F.col("n") - F.size("shared")
     length = (F.floor((100 - PERCENT) * F.col("n") / 100) + 1 - unshared).cast("int")
-    first = sets.where(length > 0).select("row", "n", (F.size("shared") - length).alias("rest"), F.explode(F.slice(F.array_sort("shared"), F.lit(1), length)).alias("hash"), (unshared / F.col("n")).alias("own"))
+    first = sets.where(length > 0).select("row", "n", F.size("shared").alias("s"), (F.size("shared") - length).alias("rest"), F.explode(F.slice(F.array_sort("shared"), F.lit(1), length)).alias("hash"), (unshared / F.col("n")).alias("own"))
     first = stored(first, "shingle-first")
     me = F.struct("row", "n", "rest")
     ways = [F.min(F.struct(key.alias("k"), me.alias("hub")))["hub"] for key in (F.col("own"), F.col("row"), F.xxhash64("row"))]
@@ -198,7 +198,14 @@ def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     counted = stars.where("a != b").groupBy("a", "b", "n", "n2", "rest", "rest2", "way").agg(F.count(F.lit(1)).alias("c"))
     counted = counted.where(_reachable(F.col("c") + F.greatest("rest", "rest2")))
     best = counted.groupBy("a", "way").agg(F.max(F.struct("c", "b"))["b"].alias("b"))
-    links = _links(best.select("a", "b").distinct(), sets)
+    compared = _compared(best.select("a", "b").distinct(), sets)
+    links = compared.where(_reachable("overlap")).select("a", "b")
+    # The hub that most others were compared with serves as a document's pivot.
+    popular = compared.groupBy("b").agg(F.count(F.lit(1)).alias("_n"))
+    toward = compared.join(popular, "b").select(F.col("a").alias("row"), "_n", F.col("b").alias("pivot"), "overlap")
+    itself = popular.join(sets.select(F.col("row").alias("b"), F.size("shared").alias("overlap")), "b")
+    toward = toward.unionByName(itself.select(F.col("b").alias("row"), (F.col("_n") + 1).alias("_n"), F.col("b").alias("pivot"), "overlap"))
+    pivots = toward.groupBy("row").agg(F.max(F.struct("_n", "pivot", "overlap")).alias("p")).select("row", "p.pivot", F.col("p.overlap").alias("o"))
     # What is left is to find links between the components so far. In each
     # shingle's list, members outside its largest component meet the others.
     labels = component_labels(links)
@@ -206,13 +213,17 @@ def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     labels = labels.join(sizes, "component").withColumnRenamed("id", "row")
     placed = first.drop("own").join(labels, "row", "left")
     placed = placed.withColumn("component", F.coalesce("component", "row")).withColumn("members", F.coalesce("members", F.lit(1)))
-    placed = stored(placed, "shingle-placed")
+    placed = stored(placed.join(pivots, "row", "left"), "shingle-placed")
     largest = placed.groupBy("hash").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.min("component").alias("_a"), F.max("component").alias("_b"))
     mixed_lists = stored(placed.join(largest.where("_a != _b").select("hash", "main"), "hash"), "shingle-mixed")
-    others = mixed_lists.select("hash", F.col("row").alias("b"), F.col("n").alias("n2"), F.col("rest").alias("rest2"), F.col("component").alias("component2"))
+    others = mixed_lists.select("hash", F.col("row").alias("b"), F.col("n").alias("n2"), F.col("s").alias("s2"), F.col("pivot").alias("pivot2"), F.col("o").alias("o2"), F.col("rest").alias("rest2"), F.col("component").alias("component2"))
     outside = mixed_lists.where("component != main").withColumnRenamed("row", "a").join(others, "hash")
-    outside = outside.where("component != component2 and (component2 = main or a < b) and 100 * least(n, n2) >= 75 * greatest(n, n2)")
-    more = _links(_countable(outside).select("a", "b"), sets)
+    # Two documents have in common at most what both share with a common pivot
+    # and, of what is not in the pivot, what both share with any document.
+    most = F.least("o", "o2") + F.least(F.col("s") - F.col("o"), F.col("s2") - F.col("o2"))
+    most = F.when(F.col("pivot") == F.col("pivot2"), most).otherwise(F.least("s", "s2"))
+    outside = outside.where("component != component2 and (component2 = main or a < b)").where(_reachable(most))
+    more = _compared(_countable(outside).select("a", "b"), sets).where(_reachable("overlap")).select("a", "b")
     labels = component_labels(links.unionByName(more)).withColumnRenamed("id", "first")
     whole = known.join(same, ["d1", "d2", "n"], "left").join(labels, "first", "left")
     return whole.select("row", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "row").alias("component"))
