@@ -113,7 +113,7 @@ def merge_batches(
     touched = _months(matched.select(PARTITION_COLUMN).unionByName(source.select(PARTITION_COLUMN)))
     target = stored.where(F.col(PARTITION_COLUMN).isin(touched))
     merged = merge_into(target, source, keys, update_columns=update_columns, order_by="load_date")
-    return lake.replace_partitions(merged, e.name, LAYER, bucket_by=keys)
+    return lake.replace_partitions(merged, e.name, LAYER)
 
 
 def upsert_batches(
@@ -124,11 +124,13 @@ def upsert_batches(
     keys: Sequence[str] | None = None,
     update_columns: Sequence[str] | None = None,
     add_new_columns: bool = False,
+    part: str = "batch",
 ) -> DataFrame:
     """Quarantine NULL keys, then upsert raw batches into the silver table.
 
     ``bronze`` holds raw rows with a ``batch_date``; with no keys the table
-    is replaced by the batch as it is.
+    is replaced by the batch as it is. ``part`` names a load that brings only
+    some of a day's rows, so that its rejected rows get a folder of their own.
     """
     keys = e.keys if keys is None else tuple(keys)
     cleaned = e.cleaned(bronze, F.col(BATCH_DATE))
@@ -140,7 +142,7 @@ def upsert_batches(
             # The quarantine write reads only rows with a NULL key, a filter the
             # Parquet scan can answer from row-group NULL counts; it runs beside
             # the merge as its own job.
-            lambda: lake.write_quarantine(null_key_rows(bronze, keys), e.name),
+            lambda: lake.write_quarantine(null_key_rows(bronze, keys), e.name, part),
         ]
     else:
         steps = [lambda: lake.replace(_load_month(cleaned), e.name, LAYER, partition_by=[PARTITION_COLUMN])]
@@ -152,6 +154,24 @@ def upsert_batches(
         raise
 
 
+def check_same_day_rows(lake: Lakehouse, e: Entity, bronze: DataFrame) -> None:
+    """Raise if a key already has a different row from the same batch date.
+
+    Needed where a day arrives in several loads, each of which sees only its
+    own rows.
+    """
+    stored = lake.read_or_none(e.name)
+    if stored is None:
+        return
+    new = e.cleaned(bronze, F.col(BATCH_DATE)).where(keys_present(e.keys)).select(*stored.columns)
+    days = [r[0] for r in new.select("load_date").distinct().collect()]
+    row = F.struct(*stored.columns)
+    old = stored.where(F.col("load_date").isin(days)).select(*e.keys, "load_date", row.alias("_old"))
+    both = new.select(*e.keys, "load_date", row.alias("_new")).join(old, [*e.keys, "load_date"])
+    if not both.where(~F.col("_new").eqNullSafe(F.col("_old"))).isEmpty():
+        raise ConflictingKeyError(f"{e.name}: a batch date holds different rows for one key")
+
+
 def load_incremental(
     lake: Lakehouse,
     landing: Landing,

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARANTINE_FOLDER = "quarantine"
+PART_COLUMN = "load_part"
 # Partition column of keyed silver tables: the month ('yyyy-MM') of a key's
 # first load. It never changes for a key, so a merge rewrites only the
 # partitions its keys live in. ``Lakehouse.read`` leaves it out.
@@ -82,7 +83,28 @@ class Lakehouse:
         return f"{self.base_uri}/{QUARANTINE_FOLDER}/{self.database}/{entity}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        """Whether the table exists; finishes a replace that was stopped half-way."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            return True
+        kept = self._aside(table)
+        if not kept:
+            return False
+        self.spark.sql(f"ALTER TABLE {self.name(kept[-1])} RENAME TO {self.name(table)}")
+        return True
+
+    def _aside(self, table: str) -> list[str]:
+        """Names under which earlier replaces set the table aside, oldest first."""
+        if not self.spark.catalog.databaseExists(self.database):
+            return []
+        found = self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{table}__previous_*'").collect()
+        return sorted(r.tableName for r in found)
+
+    def bucketing(self, table: str) -> tuple[int, list[str]] | None:
+        """The bucket count and columns that the catalog has for a table, if it is bucketed."""
+        rows = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").collect()}
+        if "Num Buckets" not in rows:
+            return None
+        return int(rows["Num Buckets"]), re.findall(r"`([^`]+)`", rows["Bucket Columns"])
 
     def read(self, table: str, condition: str | None = None) -> DataFrame:
         """The whole table, or the rows that satisfy ``condition``.
@@ -96,6 +118,7 @@ class Lakehouse:
 
     def stored(self, table: str) -> DataFrame:
         """The table as stored, partition column included."""
+        self.exists(table)
         return self.spark.table(self.name(table))
 
     def read_or_none(self, table: str) -> DataFrame | None:
@@ -111,17 +134,25 @@ class Lakehouse:
         layer: str,
         bucket_by: Sequence[str] | None,
         partition_by: Sequence[str] | None,
+        buckets: int | None = None,
     ) -> tuple[str, str]:
-        """Write ``df`` as a new version folder under a staging table name."""
+        """Write ``df`` as a new version folder under a staging table name.
+
+        Rows are arranged by bucket first, so each bucket is one file per
+        partition however many tasks computed the rows.
+        """
         self.create_database()
         token = _token()
         staged = self.name(f"{table}__staged_{token}")
         path = f"{self.table_root(layer, table)}/v_{token}"
+        buckets = buckets or self.buckets
+        if bucket_by:
+            df = df.repartition(buckets, *bucket_by)
         writer = df.write.format("parquet").mode("errorifexists").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
-            writer = writer.bucketBy(self.buckets, *bucket_by)
+            writer = writer.bucketBy(buckets, *bucket_by)
         writer.saveAsTable(staged)
         return staged, path
 
@@ -138,10 +169,19 @@ class Lakehouse:
         The database is created if missing. The rows are written as a new
         version folder under a staging name, then the staging table takes
         the table's name. ``df`` may read the table being replaced.
+
+        The old table is set aside under another name until then. If a run
+        stops in between, ``exists`` and every read give the old table its
+        name back, so it is never taken for an empty one.
         """
         staged, _ = self._write_staged(df, table, layer, bucket_by, partition_by)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        if self.exists(table):
+            for left in self._aside(table):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(left)}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(f'{table}__previous_{_token()}')}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name(table)}")
+        for left in self._aside(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(left)}")
         return self.read(table)
 
     def replace_partitions(
@@ -149,7 +189,6 @@ class Lakehouse:
         df: DataFrame,
         table: str,
         layer: str,
-        bucket_by: Sequence[str] | None = None,
         partition_column: str = PARTITION_COLUMN,
     ) -> DataFrame:
         """Replace only the partitions of a partitioned table that ``df`` holds.
@@ -160,9 +199,13 @@ class Lakehouse:
         or written. Each partition switches atomically; a run that stops
         between partitions leaves every partition whole, and re-running an
         idempotent merge finishes the job.
+
+        The rows are bucketed as the table is, whatever the session's
+        settings and the merge's keys are now.
         """
-        staged, path = self._write_staged(df, table, layer, bucket_by, [partition_column])
         name = self.name(table)
+        buckets, bucket_by = self.bucketing(table) or (None, None)
+        staged, path = self._write_staged(df, table, layer, bucket_by, [partition_column], buckets)
         existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         for row in self.spark.sql(f"SHOW PARTITIONS {staged}").collect():
             spec = row[0]
@@ -179,26 +222,29 @@ class Lakehouse:
         self.spark.sql(f"REFRESH TABLE {name}")
         return self.read(table)
 
-    def write_quarantine(self, rows: DataFrame, entity: str, partition_by: str = "batch_date") -> None:
-        """Write rejected rows unchanged, one folder per entity and batch.
+    def write_quarantine(self, rows: DataFrame, entity: str, part: str = "batch") -> None:
+        """Write rejected rows unchanged, one folder per entity, batch and part.
 
-        Partitions are replaced dynamically: re-running a batch replaces its
-        own rejected rows and leaves every other batch's rows alone.
+        ``part`` names a load that brings only some of a day's rows, such as a
+        micro-batch. Partitions are replaced dynamically: running a load again
+        replaces its own rejected rows and leaves all others alone.
         """
         (
-            rows.write.mode("overwrite")
+            rows.withColumn(PART_COLUMN, F.lit(part))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
+            .partitionBy("batch_date", PART_COLUMN)
             .parquet(self.quarantine_root(entity))
         )
 
     def read_quarantine(self, entity: str, schema: T.StructType) -> DataFrame:
         """The rejected rows of an entity, read with its raw schema.
 
-        ``schema`` lists the raw columns and the partition column; a batch
-        with no rejected rows has no folder and contributes nothing.
+        ``schema`` lists the raw columns and the batch date; a batch with no
+        rejected rows has no folder and contributes nothing.
         """
-        return self.spark.read.schema(schema).parquet(self.quarantine_root(entity))
+        stored = T.StructType([*schema.fields, T.StructField(PART_COLUMN, T.StringType())])
+        return self.spark.read.schema(stored).parquet(self.quarantine_root(entity)).drop(PART_COLUMN)
 
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
         """``table_name``, ``row_count`` of each table, as one Spark job."""

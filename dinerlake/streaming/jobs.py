@@ -18,6 +18,7 @@ local disk and in checkpoints rather than in executor memory.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dinerlake.functions.columns import epoch_to_timestamp, utc_day
 from dinerlake.operators.merge import merge_into
 from dinerlake.plans.entities import entity
-from dinerlake.plans.silver import upsert_batches
+from dinerlake.plans.silver import check_same_day_rows, upsert_batches
 from dinerlake.sources.readers import BATCH_DATE, normalize_format
 from dinerlake.sources.tables import Lakehouse
 
@@ -68,12 +69,16 @@ def upsert_stream(
 
     Every micro-batch goes through the same incremental load as a daily
     run: NULL keys quarantined, copies collapsed, conflicts an error, then
-    a keyed upsert applied in batch-date order.
+    a keyed upsert applied in batch-date order. A day may arrive in several
+    micro-batches: each keeps its own rejected rows, and conflicts between
+    them are errors too.
     """
     e = entity(name)
+    source = f"{zlib.crc32(checkpoint.encode()):08x}"
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        upsert_batches(lake, e, batch)
+    def apply(batch: DataFrame, epoch: int) -> None:
+        check_same_day_rows(lake, e, batch)
+        upsert_batches(lake, e, batch, part=f"stream-{source}-{epoch}")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
