@@ -115,7 +115,9 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 4096, group_rows: int = 100
             gap = len(filled) > fewest_sequences(lengths, capacity)
             first = (step << 56) + (int(pdf["_group"].iat[0]) << 24)
             out = pdf[columns].assign(sequence_id=first + sequence, offset=offset)
-            return out.assign(_open=gap & (filled[sequence] < capacity))
+            # A group that meets its bound still offers its emptiest sequence.
+            offered = gap | (filled[sequence] == filled.min())
+            return out.assign(_open=offered & (filled[sequence] < capacity))
 
         # Another deal in each step brings together pieces that have not met.
         row = F.struct(*columns)
