@@ -32,6 +32,8 @@ from dinerlake.operators.graph import component_labels
 
 SHINGLE = 5
 PERCENT = 75
+# A shingle of this many documents comes late in the common order of shingles.
+COMMON = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -170,6 +172,19 @@ def _countable(pairs: DataFrame) -> DataFrame:
     return counted.where(_reachable(F.col("c") + F.greatest("rest", "rest2")))
 
 
+def _in_common_order(sets: DataFrame) -> DataFrame:
+    """``sets`` with the array ``ordered``: the shared shingles, the common ones last.
+
+    A passage that many documents hold then stands behind what tells them
+    apart, so it brings together only documents made of little else.
+    """
+    cells = sets.select("row", F.explode("shared").alias("hash"))
+    common = cells.groupBy("hash").agg(F.count(F.lit(1)).alias("_documents")).where(F.col("_documents") >= COMMON)
+    late = cells.join(common, "hash").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("_documents", "hash")))["hash"].alias("_late"))
+    ordered = F.concat(F.array_sort(F.array_except("shared", "_late")), "_late")
+    return sets.join(late, "row", "left").withColumn("ordered", F.coalesce(ordered, F.array_sort("shared"))).drop("_late")
+
+
 def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     """``row``, ``doc_id``, ``n_shingles`` and ``component``, a row of the group, for each document.
 
@@ -184,11 +199,10 @@ def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     cells = matrix.where("hash is not null").select("row", "hash").join(same.select(F.col("first").alias("row"), "n"), "row")
     sets = cells.groupBy("row", "n").agg(F.collect_list("hash").alias("shared"))
     sets = stored(sets.where(100 * F.size("shared") >= PERCENT * F.col("n")), "shingle-sets")
-    # Shingles of one document come first in the common order, then the others
-    # by hash. Similar documents share one of their first n - 0.75 n + 1.
+    # Shingles of one document come first in the common order. Similar documents share one of their first n - 0.75 n + 1.
     unshared = F.col("n") - F.size("shared")
     length = (F.floor((100 - PERCENT) * F.col("n") / 100) + 1 - unshared).cast("int")
-    first = sets.where(length > 0).select("row", "n", F.size("shared").alias("s"), (F.size("shared") - length).alias("rest"), F.explode(F.slice(F.array_sort("shared"), F.lit(1), length)).alias("hash"), (unshared / F.col("n")).alias("own"))
+    first = _in_common_order(sets.where(length > 0)).select("row", "n", F.size("shared").alias("s"), (F.size("shared") - length).alias("rest"), F.explode(F.slice("ordered", F.lit(1), length)).alias("hash"), (unshared / F.col("n")).alias("own"))
     first = stored(first, "shingle-first")
     me = F.struct("row", "n", "rest")
     ways = [F.min(F.struct(key.alias("k"), me.alias("hub")))["hub"] for key in (F.col("own"), F.col("row"), F.xxhash64("row"))]
@@ -223,6 +237,10 @@ def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     most = F.least("o", "o2") + F.least(F.col("s") - F.col("o"), F.col("s2") - F.col("o2"))
     most = F.when(F.col("pivot") == F.col("pivot2"), most).otherwise(F.least("s", "s2"))
     outside = outside.where("component != component2 and (component2 = main or a < b)").where(_reachable(most))
+    # Which of the two is outside differs between lists; the count is of both ways.
+    ends = [F.struct("a", "n", "rest"), F.struct(F.col("b").alias("a"), F.col("n2").alias("n"), F.col("rest2").alias("rest"))]
+    ends = outside.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+    outside = ends.select("x.*", F.col("y.a").alias("b"), F.col("y.n").alias("n2"), F.col("y.rest").alias("rest2"))
     more = _compared(_countable(outside).select("a", "b"), sets).where(_reachable("overlap")).select("a", "b")
     labels = component_labels(links.unionByName(more)).withColumnRenamed("id", "first")
     whole = known.join(same, ["d1", "d2", "n"], "left").join(labels, "first", "left")

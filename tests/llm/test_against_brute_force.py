@@ -243,3 +243,30 @@ def test_similar_groups(docs, texts):
                 group = {i: low if g == high else g for i, g in group.items()}
     expected = {(i, len(s), group[i]) for i, s in sets.items()}
     assert set(map(tuple, shingle_join.similar_groups(docs).collect())) == expected
+
+
+def test_families_of_similar_documents(spark):
+    # Made-up families: every member changes some words of an earlier one, and many share a passage.
+    pick = random.Random(11)
+    passage = [f"p{k}" for k in range(40)]
+    sets, rows = [], []
+    for family in range(12):
+        members = [[f"w{pick.randrange(3000)}" for _ in range(pick.randint(60, 160))]]
+        for _ in range(24):
+            words = list(pick.choice(members))
+            for _ in range(pick.randint(1, 5)):
+                words[pick.randrange(len(words))] = f"e{pick.randrange(60)}"
+            members.append(words)
+        for words in members:
+            words = words + passage if pick.random() < 0.4 else words
+            sets.append({tuple(words[k : k + 5]) for k in range(len(words) - 4)})
+            rows.append((len(rows), " ".join(words)))
+    expected = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if e == high else e for e in expected]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4, "doc_id")
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_groups(frame).collect()}
+    assert found == dict(enumerate(expected))
