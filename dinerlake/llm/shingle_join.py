@@ -32,8 +32,8 @@ from dinerlake.operators.graph import component_labels
 
 SHINGLE = 5
 PERCENT = 75
-# A shingle of this many documents comes late in the common order of shingles.
-COMMON = 32
+# A shingle that so many slices of text hold comes late in the common order.
+COMMON = 12
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,9 +84,10 @@ def _planes(values: np.ndarray) -> bytes:
 def shared_shingles(docs: DataFrame, blocks: int) -> DataFrame:
     """The incidence matrix without the shingles of one document only.
 
-    ``docs`` has ``row``, ``doc_id`` and ``text``. Returns two kinds of rows:
-    ``row`` and ``hash`` for each cell, and, where ``hash`` is null, ``row``,
-    ``doc_id``, the size ``n`` of its set and two digests of the set.
+    ``docs`` has ``row``, ``doc_id`` and ``text``. Returns three kinds of rows:
+    ``row`` and ``hash`` for each cell; where ``hash`` is null, ``row``,
+    ``doc_id``, the size ``n`` of its set and two digests of the set; and,
+    where ``row`` is null, a common ``hash`` and how widely it is spread, ``n``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +103,13 @@ def shared_shingles(docs: DataFrame, blocks: int) -> DataFrame:
             hashes, owner = hashes[order], np.repeat(rows, sizes)[order]
             like_last, twice = repeats_last(hashes), repeats_neighbour(hashes)
             # Shingles that the slice has twice are known to be shared. Their
-            # cells need no comparison; a pair of marks tells the other slices.
+            # cells need no comparison; marks tell the other slices, two of them
+            # and one more for each doubling of the cells.
             cells = pa.RecordBatch.from_pydict({"row": owner[twice], "hash": hashes[twice].view(np.int64)})
-            marks = hashes[twice & ~like_last]
-            hashes, owner = np.concatenate([hashes[~twice], marks, marks]), np.concatenate([owner[~twice], np.full(2 * len(marks), -1)])
+            begins = np.flatnonzero(~like_last[twice])
+            doublings = np.log2(np.diff(np.append(begins, twice.sum()))).astype(np.int64)
+            marks = np.repeat(hashes[twice][begins], 1 + doublings)
+            hashes, owner = np.concatenate([hashes[~twice], marks]), np.concatenate([owner[~twice], np.full(len(marks), -1)])
             order = np.argsort(hashes, kind="stable")
             hashes, owner = hashes[order], owner[order]
             base = int(rows.min())
@@ -140,9 +144,15 @@ def shared_shingles(docs: DataFrame, blocks: int) -> DataFrame:
             order = np.argsort(own, kind="stable")
             own, owner = own[order], owner[order]
             shared = repeats_neighbour(own) & (owner >= 0)
-            cells = {"row": owner[shared], "hash": own[shared].view(np.int64)}
-            count = len(cells["row"])
-            ready.append(pa.table({f.name: pa.array(cells[f.name]) if f.name in cells else pa.nulls(count, f.type) for f in schema}))
+            begins = np.flatnonzero(~repeats_last(own))
+            spread = np.diff(np.append(begins, len(own)))
+            common = spread >= COMMON
+            for part in (
+                {"row": owner[shared], "hash": own[shared].view(np.int64)},
+                {"hash": own[begins[common]].view(np.int64), "n": spread[common]},
+            ):
+                count = len(part["hash"])
+                ready.append(pa.table({f.name: pa.array(part[f.name]) if f.name in part else pa.nulls(count, f.type) for f in schema}))
         return pa.concat_tables(ready).cast(schema)
 
     cut_up = docs.select("row", "doc_id", "text").mapInArrow(cut, "block int, base long, hashes binary, places binary, ready binary")
@@ -172,19 +182,6 @@ def _countable(pairs: DataFrame) -> DataFrame:
     return counted.where(_reachable(F.col("c") + F.greatest("rest", "rest2")))
 
 
-def _in_common_order(sets: DataFrame) -> DataFrame:
-    """``sets`` with the array ``ordered``: the shared shingles, the common ones last.
-
-    A passage that many documents hold then stands behind what tells them
-    apart, so it brings together only documents made of little else.
-    """
-    cells = sets.select("row", F.explode("shared").alias("hash"))
-    common = cells.groupBy("hash").agg(F.count(F.lit(1)).alias("_documents")).where(F.col("_documents") >= COMMON)
-    late = cells.join(common, "hash").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("_documents", "hash")))["hash"].alias("_late"))
-    ordered = F.concat(F.array_sort(F.array_except("shared", "_late")), "_late")
-    return sets.join(late, "row", "left").withColumn("ordered", F.coalesce(ordered, F.array_sort("shared"))).drop("_late")
-
-
 def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     """``row``, ``doc_id``, ``n_shingles`` and ``component``, a row of the group, for each document.
 
@@ -196,13 +193,20 @@ def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     # Documents with equal sets take part once.
     same = known.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("row").alias("first"))
     same = stored(same, "shingle-classes")
-    cells = matrix.where("hash is not null").select("row", "hash").join(same.select(F.col("first").alias("row"), "n"), "row")
-    sets = cells.groupBy("row", "n").agg(F.collect_list("hash").alias("shared"))
+    cells = matrix.where("row is not null and hash is not null").select("row", "hash")
+    # In the common order of shingles the widely spread come last. A passage that
+    # many documents hold then stands behind what tells them apart, and brings
+    # together only documents made of little else.
+    common = stored(matrix.where("row is null").select("hash", F.col("n").alias("spread")), "shingle-common")
+    cells = cells.join(common, "hash", "left").join(same.select(F.col("first").alias("row"), "n"), "row")
+    rare, late = F.when(F.col("spread").isNull(), F.col("hash")), F.when(F.col("spread").isNotNull(), F.struct("spread", "hash"))
+    ordered = F.concat(F.array_sort(F.collect_list(rare)), F.array_sort(F.collect_list(late))["hash"])
+    sets = cells.groupBy("row", "n").agg(ordered.alias("shared"))
     sets = stored(sets.where(100 * F.size("shared") >= PERCENT * F.col("n")), "shingle-sets")
     # Shingles of one document come first in the common order. Similar documents share one of their first n - 0.75 n + 1.
     unshared = F.col("n") - F.size("shared")
     length = (F.floor((100 - PERCENT) * F.col("n") / 100) + 1 - unshared).cast("int")
-    first = _in_common_order(sets.where(length > 0)).select("row", "n", F.size("shared").alias("s"), (F.size("shared") - length).alias("rest"), F.explode(F.slice("ordered", F.lit(1), length)).alias("hash"), (unshared / F.col("n")).alias("own"))
+    first = sets.where(length > 0).select("row", "n", F.size("shared").alias("s"), (F.size("shared") - length).alias("rest"), F.explode(F.slice("shared", F.lit(1), length)).alias("hash"), (unshared / F.col("n")).alias("own"))
     first = stored(first, "shingle-first")
     me = F.struct("row", "n", "rest")
     ways = [F.min(F.struct(key.alias("k"), me.alias("hub")))["hub"] for key in (F.col("own"), F.col("row"), F.xxhash64("row"))]
