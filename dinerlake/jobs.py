@@ -275,6 +275,15 @@ def restaurant_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def restaurant_weekly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue, late share and mean rating per restaurant per week."""
+    return reports.restaurant_weekly_scorecard(
+        _current(spark, source_dir, "orders", *ORDER_COLUMNS, "order_punctuality"),
+        _current_payments_fact(spark, source_dir, "amount", "status"),
+        _current(spark, source_dir, "ratings", "order_id", "raitings"),
+    )
+
+
 def driver_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per driver: deliveries, late deliveries and mean delivery time."""
     return reports.driver_punctuality(

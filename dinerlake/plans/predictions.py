@@ -93,7 +93,7 @@ def delivery_features(orders: DataFrame) -> DataFrame:
         F.coalesce(utc_hour("order_placed_date"), F.lit(-1)).alias("hour_of_day"),
         F.col("estimated_delivery_time").cast("double").alias("estimate"),
         F.col("delivered_time").cast("double").alias("label"),
-        "delivery_status",
+        F.upper(F.trim("delivery_status")).alias("status"),
     )
 
 
@@ -102,6 +102,7 @@ class DeliveryTimeModel:
     encoder: FittedEncoder
     regression: LinearRegressionModel
     assembler: VectorAssembler
+    usual_estimate: float
 
     @classmethod
     def fit(cls, delivered: DataFrame) -> "DeliveryTimeModel":
@@ -111,22 +112,26 @@ class DeliveryTimeModel:
         """
         train = delivered.where(F.col("label").isNotNull() & F.col("estimate").isNotNull())
         encoder = TargetEncoder(("resturant_id", "driver_id", "hour_of_day"), "label").fit(train)
-        assembler = VectorAssembler(inputCols=["estimate", *encoder.outputs], outputCol="features")
-        data = assembler.transform(encoder.transform(train, training=True))
-        regression = LinearRegression(loss="huber", maxIter=50, regParam=0.01).fit(data)
-        return cls(encoder, regression, assembler)
+        assembler = VectorAssembler(inputCols=["known_estimate", *encoder.outputs], outputCol="features")
+        data = encoder.transform(train, training=True).withColumn("known_estimate", F.col("estimate"))
+        regression = LinearRegression(loss="huber", maxIter=50, regParam=0.01).fit(assembler.transform(data))
+        return cls(encoder, regression, assembler, train.agg(F.avg("estimate")).first()[0])
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        known = rows.withColumn("estimate", F.coalesce(F.col("estimate"), F.lit(0.0)))
+        """Orders without an estimate get the usual one, so the other inputs decide."""
+        known = rows.withColumn("known_estimate", F.coalesce("estimate", F.lit(self.usual_estimate)))
         scored = self.regression.transform(self.assembler.transform(self.encoder.transform(known)))
         return scored.withColumn("predicted_minutes", F.greatest(F.col("prediction"), F.lit(0.0)))
 
 
 def delivery_time_prediction(orders: DataFrame) -> DataFrame:
-    """Predicted delivery minutes of current orders not yet delivered."""
+    """Predicted delivery minutes of current orders that can still be delivered.
+
+    Delivered and cancelled orders are left out, however their status is spelled.
+    """
     features = delivery_features(orders)
-    delivered = features.where(F.col("delivery_status") == "Delivered")
-    pending = features.where(F.col("delivery_status").isNull() | (F.col("delivery_status") != "Delivered"))
+    delivered = features.where(F.col("status") == "DELIVERED")
+    pending = features.where(F.col("status").isNull() | ~F.col("status").isin("DELIVERED", "CANCELLED"))
     model = DeliveryTimeModel.fit(delivered)
     return model.predict(pending).select(
         "order_id",

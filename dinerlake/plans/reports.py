@@ -49,6 +49,45 @@ def restaurant_daily_revenue(orders: DataFrame, payments_fact: DataFrame) -> Dat
     )
 
 
+def restaurant_weekly_scorecard(orders: DataFrame, payments_fact: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Orders, revenue, late share and mean rating per restaurant and UTC week of ordering.
+
+    Ratings are summed per order first, so an order with several of them
+    counts once elsewhere. They belong to their order's restaurant and week,
+    whatever restaurant they name. Weeks start on Monday.
+    """
+    scores = (
+        ratings.select("order_id", valid_score("raitings").alias("_score"))
+        .where(F.col("order_id").isNotNull() & F.col("_score").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum("_score").alias("_scores"), F.count(F.lit(1)).alias("_rated"))
+    )
+    delivered = F.col("delivery_status") == "Delivered"
+    weekly = (
+        _timed(orders)
+        .withColumn("week_start", F.date_sub("order_day", F.weekday("order_day")))
+        .join(_paid_amounts(payments_fact), on="payment_id", how="left")
+        .join(scores, on="order_id", how="left")
+        .groupBy("resturant_id", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            _money_sum().alias("revenue"),
+            _count_if(delivered & (F.col("order_punctuality") == DELAYED)).alias("_late"),
+            _count_if(delivered).alias("_delivered"),
+            F.sum("_scores").alias("_scores"),
+            F.sum("_rated").alias("_rated"),
+        )
+    )
+    return weekly.select(
+        "resturant_id",
+        "week_start",
+        "orders",
+        "revenue",
+        F.when(F.col("_delivered") > 0, F.col("_late") / F.col("_delivered")).alias("late_share"),
+        (F.col("_scores") / F.col("_rated")).alias("avg_rating"),
+    )
+
+
 def driver_punctuality(orders: DataFrame) -> DataFrame:
     """Per driver: deliveries, how many were late, the late share, mean minutes."""
     delivered = orders.where((F.col("delivery_status") == "Delivered") & F.col("driver_id").isNotNull())

@@ -23,7 +23,7 @@ def held_out(column):
 
 def test_delivery_minutes_beat_the_median(current):
     rows = P.delivery_features(current["orders"]).where(
-        (F.col("delivery_status") == "Delivered") & F.col("label").isNotNull() & F.col("estimate").isNotNull()
+        (F.col("status") == "DELIVERED") & F.col("label").isNotNull() & F.col("estimate").isNotNull()
     )
     train, test = rows.where(~held_out("order_id")), rows.where(held_out("order_id"))
     predicted = P.DeliveryTimeModel.fit(train).predict(test)
@@ -33,6 +33,19 @@ def test_delivery_minutes_beat_the_median(current):
     assert model_error < constant_error
 
 
+def test_only_open_orders_get_delivery_minutes(spark):
+    # Made-up orders: fifty delivered ones to learn from, then one of each odd kind.
+    rows = [(k, k % 5, k % 3, 20 + k % 30, 22 + k % 30, "Delivered") for k in range(50)]
+    rows += [(50, 1, 1, 30, None, "Placed"), (51, 1, None, None, None, "In transit"), (52, 1, 1, 30, None, None)]
+    rows += [(60, 1, 1, 30, None, "Cancelled"), (61, 1, 1, 30, 31, "delivered"), (62, 1, 1, 30, None, "Delivered ")]
+    names = "order_id long, resturant_id long, driver_id long, estimated_delivery_time int, delivered_time int, delivery_status string"
+    orders = spark.createDataFrame(rows, names).withColumn("order_placed_date", F.lit("2024-03-01 12:00:00").cast("timestamp"))
+    found = {r.order_id: r for r in P.delivery_time_prediction(orders).collect()}
+    assert set(found) == {50, 51, 52}
+    assert found[51].estimated_delivery_time is None
+    assert 20 < found[51].predicted_minutes < 52
+
+
 def test_failure_probabilities_are_calibrated(current):
     rows = P.payment_features(current["payments"], current["orders"]).where(F.col("label").isNotNull())
     train, test = rows.where(~held_out("payment_id")), rows.where(held_out("payment_id"))
