@@ -5,9 +5,10 @@ out or changing one word. Each line emits, as hashes, itself with each one
 word left out; lines that differ in one word agree in one of these variants.
 Of such lines the earliest stays.
 
-Equal lines are merged first. Of the rest only those take part of which the
-first or second half occurs in another line too, as one changed word leaves
-one half as it was.
+Equal lines of any length are merged first. Of the rest only those of at least
+``LEAST_WORDS`` words take part of which the first or second half occurs in
+another line too, as one changed word leaves one half as it was. In a shorter
+line one word makes too much of a difference.
 """
 
 from __future__ import annotations
@@ -44,13 +45,13 @@ def numbered_lines(rows: DataFrame) -> DataFrame:
     """The lines of each row's text with their place, words and digests."""
     lines = rows.select("row", "doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\\n")).alias("line", "_line"))
     lines = lines.select("row", "doc_id", "line", words_of("_line").alias("words"))
-    long = F.size("words") >= LEAST_WORDS
+    some, long = F.size("words") > 0, F.size("words") >= LEAST_WORDS
     return lines.select(
         "row",
         "doc_id",
         "line",
-        F.when(long, F.xxhash64("words")).alias("d1"),
-        F.when(long, F.xxhash64(F.lit("line"), "words")).alias("d2"),
+        F.when(some, F.xxhash64("words")).alias("d1"),
+        F.when(some, F.xxhash64(F.lit("line"), "words")).alias("d2"),
         F.when(long, halves(F.col("words"))).alias("halves"),
         F.when(long, F.array_join("words", " ")).alias("text"),
     )
@@ -82,8 +83,9 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``row``, ``doc_id`` and ``text``. Lines are compared by their
     words; earlier means a smaller doc_id, then row, then line, null ids first.
-    Lines of fewer than ``LEAST_WORDS`` words always stay, as do null and
-    empty texts, which are one empty line.
+    Lines of fewer than ``LEAST_WORDS`` words go only if they equal an earlier
+    one. Lines without words always stay, as do null and empty texts, which are
+    one empty line.
     """
     lines = stored(numbered_lines(rows), "lines")
     place = F.struct("doc_id", "row", "line")
@@ -93,7 +95,7 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     parts = distinct.select("d1", "d2", "first", F.explode("halves").alias("half"))
     common = parts.groupBy("half").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("half")
     likely = parts.join(common, "half", "left_semi").select("d1", "d2", "first").distinct()
-    texts = lines.where("d1 is not null").select("row", "line", "text")
+    texts = lines.where("text is not null").select("row", "line", "text")
     likely = likely.withColumn("row", F.col("first.row")).withColumn("line", F.col("first.line"))
     likely = stored(likely.join(texts, ["row", "line"]).select("d1", "d2", "first", F.split("text", " ").alias("words")), "likely-lines")
     found = stored(variants(likely), "line-variants")

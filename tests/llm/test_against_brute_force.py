@@ -185,10 +185,11 @@ def test_repeated_lines(docs, texts):
     for i, text in sorted(texts.items()):
         for k, line in enumerate(text.split("\n")):
             words = tuple(WORD.findall(line))
-            if len(words) < line_dedup.LEAST_WORDS:
+            if not words:
                 continue
-            own_gaps = {(*words[:j], None, *words[j + 1 :]) for j in range(len(words))}
-            own_cuts = {(*words[:j], None, *words[j:]) for j in range(len(words) + 1)}
+            long = len(words) >= line_dedup.LEAST_WORDS
+            own_gaps = {(*words[:j], None, *words[j + 1 :]) for j in range(len(words)) if long}
+            own_cuts = {(*words[:j], None, *words[j:]) for j in range(len(words) + 1) if long}
             if words in seen or own_gaps & (gaps | cuts) or own_cuts & gaps:
                 expected[i].append(k)
             if words not in seen:
@@ -199,6 +200,12 @@ def test_repeated_lines(docs, texts):
     assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(rows).collect() if r.removed} == expected
 
 
+def test_short_lines_go_only_as_exact_copies(spark):
+    rows = [(1, "All rights reserved.\n\nRead more"), (2, "All  rights reserved.\n\nAll rights waived."), (3, "Read more\nRead\nRead")]
+    rows = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.col("doc_id"))
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(rows).collect()} == {1: [], 2: [0], 3: [0, 2]}
+
+
 def test_repeated_passages(docs, texts):
     seen, expected = set(), set()
     for i, text in sorted(texts.items()):
