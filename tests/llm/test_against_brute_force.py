@@ -150,6 +150,16 @@ def test_quality_rejects_what_trusted_text_lacks(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(1, 60, 2))
 
 
+def test_quality_rejects_a_single_insult_in_ordinary_text(spark):
+    # Made-up corpus: every fifth document has one made-up insult among ordinary words.
+    pick = random.Random(3)
+    stock = [f"word{k}" for k in range(300)]
+    rows = [(i, " ".join([*pick.choices(stock, k=150), "blockhead" if i % 5 == 0 else "neighbour", *pick.choices(stock, k=150)])) for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert {r.doc_id for r in judged.where("kept").collect()} == {i for i in range(400) if i % 5}
+
+
 def test_model_beats_word_counts_on_held_out_text(spark):
     # Made-up corpus in which each word says which one follows.
     pick = random.Random(4)
