@@ -1,15 +1,18 @@
 """Language-model scores of whole texts.
 
-The model is log-bilinear: a vector of the token before, times a matrix,
+The model is log-bilinear: a vector of an earlier token, times a matrix,
 times a vector of the next token, plus the next token's bias, gives a score;
-its softmax over all classes is the chance of the next class. The most
-frequent words are classes of their own. All others share classes by their
-last letters, and a word's chance within its class follows its count, so the
-chances of all words, unseen ones included, add up to one.
-
-Counts of words and of neighbouring classes cover every training document.
-The number of classes is fixed, so the table of neighbouring classes that
-the model is trained on has the same size for any corpus.
+its softmax over all classes is the chance of the next class. Each of the
+``CONTEXT`` tokens before gives such a chance, and their weighted mean counts.
+The most frequent words are classes of their own. All others share classes by
+their last letters, which keeps the sums over all words short.
+
+Every word seen ``LEAST_COUNT`` times in training has two vectors of its own,
+so their number grows with the corpus: one says how the classes after the word
+differ from those after its class, the other how its chance within its class
+depends on the class before. They are fitted block by block to the pairs of
+words and classes in all training documents. Rarer words go by their class and
+count. The chances of all words, unseen ones included, add up to one.
 
 Words travel as hashes: each slice of documents asks for the counts of its
 distinct words, block by block, and gets them back in the same order.
@@ -34,6 +37,8 @@ from dinerlake.llm.tokens import slices
 WORDS, ENDINGS = 447, 64
 CLASSES = WORDS + ENDINGS + 1  # and the end of a text
 END = CLASSES - 1
+CONTEXT, SIZE, LEAST_COUNT = 3, 16, 5
+CODES = (CONTEXT + 1) * CLASSES  # classes after a word, by distance, and the class before it
 FOLDS, HELD_OUT = 5, 1
 SLICES = "slice long, doc_ids array<long>, held binary, bounds binary, tokens binary, words binary, endings binary"
 
@@ -164,12 +169,6 @@ class Vocabulary:
         at = self.order[np.searchsorted(self.top[self.order], words).clip(max=len(self.top) - 1)]
         return np.where(self.top[at] == words, at, shared)
 
-    def inside(self, kind: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log10 chances of words within their classes; unseen words share a class's last half count."""
-        ending = (kind - WORDS).clip(0, ENDINGS - 1)
-        share = (counts + 0.5) / (self.counts + 0.5 * (self.kinds + 1))[ending]
-        return np.where(kind < WORDS, 0.0, np.log10(share))
-
 
 def _class_tokens(row: dict, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The classes of a slice's tokens with each text's end, and the ends' places."""
@@ -178,25 +177,32 @@ def _class_tokens(row: dict, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tokens, bounds[1:] + np.arange(len(bounds) - 1)
 
 
+def _earlier(ends: np.ndarray, distance: int) -> np.ndarray:
+    """For each token the place so far before it, or -1, the last end, if its text starts later."""
+    sizes = np.diff(ends, prepend=-1)
+    places = np.arange(ends[-1] + 1)
+    return np.where(places - np.repeat(ends - sizes + 1, sizes) >= distance, places - distance, -1)
+
+
 def class_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each in training text; a text starts after an end."""
+    """How often each class follows each in training text, by distance; ends stand before a text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
+        total = np.zeros((CONTEXT, CLASSES * CLASSES), np.int64)
         for batch in batches:
             for row in batch.to_pylist():
                 kind = vocabulary.classes(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["endings"], np.uint8))
                 tokens, ends = _class_tokens(row, kind)
                 used = np.repeat(~np.frombuffer(row["held"], bool), np.diff(ends, prepend=-1))
-                before = np.concatenate([[END], tokens[:-1]])
-                total += np.bincount((before * CLASSES + tokens)[used], minlength=len(total))
+                for k in range(CONTEXT):
+                    total[k] += np.bincount((tokens[_earlier(ends, k + 1)] * CLASSES + tokens)[used], minlength=CLASSES * CLASSES)
         pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": pair, "n": total[pair]})
+        yield pa.RecordBatch.from_pydict({"pair": pair, "n": total.ravel()[pair]})
 
     counted = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(CLASSES * CLASSES)
+    table = np.zeros(CONTEXT * CLASSES * CLASSES)
     table[counted["pair"].to_numpy(np.int64)] = counted["n"]
-    return table.reshape(CLASSES, CLASSES)
+    return table.reshape(CONTEXT, CLASSES, CLASSES)
 
 
 def train_log_bilinear(pairs: np.ndarray, size: int = 32, noise: int = 20, steps: int = 400, rate: float = 0.03) -> np.ndarray:
@@ -235,6 +241,154 @@ def train_log_bilinear(pairs: np.ndarray, size: int = 32, noise: int = 20, steps
     return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
 
 
+def distance_weights(texts: DataFrame, vocabulary: Vocabulary, chances: np.ndarray) -> np.ndarray:
+    """How much the chance given by each distance counts, by expectation maximisation in each slice."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                kind = vocabulary.classes(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["endings"], np.uint8))
+                tokens, ends = _class_tokens(row, kind)
+                used = np.repeat(~np.frombuffer(row["held"], bool), np.diff(ends, prepend=-1))
+                each = np.stack([chances[k][tokens[_earlier(ends, k + 1)], tokens][used] for k in range(CONTEXT)])
+                weights = np.full(CONTEXT, 1 / CONTEXT)
+                for _ in range(10 if used.any() else 0):
+                    weights = weights * (each / (weights @ each)).mean(1)
+                yield pa.RecordBatch.from_pydict({"distance": np.arange(CONTEXT, dtype=np.int32), "weight": weights * used.sum()})
+
+    sums = texts.mapInArrow(weigh, "distance int, weight double").groupBy("distance").agg(F.sum("weight").alias("weight")).collect()
+    weights = np.full(CONTEXT, 1e-9)
+    for r in sums:
+        weights[r["distance"]] += r["weight"]
+    return weights / weights.sum()
+
+
+def own_vectors(counts: np.ndarray, expected: np.ndarray, features: np.ndarray, noise: int = 20, steps: int = 8) -> np.ndarray:
+    """A vector for each row whose products with ``features`` tell counted from expected pairs.
+
+    The objective is that of ``train_log_bilinear``. With fixed features it has
+    one optimum for each row, which Newton's method finds.
+    """
+    squares = (features[:, :, None] * features[:, None]).reshape(len(features), -1)
+    values = np.zeros((len(counts), SIZE), np.float32)
+    for _ in range(steps):
+        real = 1 / (1 + noise * np.exp(-np.clip(values @ features.T, -20, 20)))
+        slope = (counts * (1 - real) - noise * expected * real) @ features - values
+        curve = (((counts + noise * expected) * real * (1 - real)) @ squares).reshape(-1, SIZE, SIZE) + np.eye(SIZE, dtype=np.float32)
+        values = np.clip(values + np.clip(np.linalg.solve(curve, slope[:, :, None])[:, :, 0], -1, 1), -8, 8)
+    return values.astype(np.float16)
+
+
+def class_features(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of classes as the next one, by distance, and as the one before."""
+    logs = np.log(np.concatenate(chances, axis=1))
+    left, _, right = np.linalg.svd(logs - logs.mean(0), full_matrices=False)
+    return (right[:SIZE].T * np.sqrt(CLASSES)).astype(np.float32), (left[:, :SIZE] * np.sqrt(CLASSES)).astype(np.float32)
+
+
+def word_vectors(texts: DataFrame, vocabulary: Vocabulary, pairs: np.ndarray, chances: np.ndarray, blocks: int) -> DataFrame:
+    """Each slice's words that have vectors of their own, ``at``, with these.
+
+    ``after`` and ``before`` are the vectors, ``sums`` the sums of changed
+    chances of the next class by distance. A row with a null slice tells in
+    ``sums`` how a block changes the total of each shared class after each class.
+    """
+    after, before = class_features(chances)
+    usual = (pairs[0] / np.maximum(pairs[0].sum(0), 1)).T.astype(np.float32)
+    flat = np.concatenate(chances, axis=1).astype(np.float32)
+    names = ("words", "at", "endings", "pair_word", "code", "n")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, endings = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["endings"], np.uint8)
+                kind = vocabulary.classes(words, endings)
+                tokens, ends = _class_tokens(row, kind)
+                word = np.insert(np.frombuffer(row["tokens"], np.uint32).astype(np.int64), np.frombuffer(row["bounds"], np.int64)[1:], -1)
+                word[(tokens < WORDS) | (tokens == END)] = -1
+                used = np.repeat(~np.frombuffer(row["held"], bool), np.diff(ends, prepend=-1))
+                found = [(word[_earlier(ends, k + 1)], k * CLASSES + tokens) for k in range(CONTEXT)]
+                found.append((word, CONTEXT * CLASSES + tokens[_earlier(ends, 1)]))
+                pair, n = np.unique(np.concatenate([(w * CODES + c)[used & (w >= 0)] for w, c in found]), return_counts=True)
+                pair_word, code = pair // CODES, (pair % CODES).astype(np.uint16)
+                block = (words % np.uint64(blocks)).astype(np.int64)
+                shared, pair_block = np.flatnonzero(kind >= WORDS), block[pair_word]
+                for b in np.unique(block[shared]).tolist():
+                    at, own = shared[block[shared] == b], pair_block == b
+                    parts = (words[at], at.astype(np.uint32), endings[at], np.searchsorted(at, pair_word[own]).astype(np.uint32), code[own], n[own].astype(np.uint32))
+                    yield pa.RecordBatch.from_pydict({"block": pa.array([b], pa.int32()), "slice": [row["slice"]], **{c: [x.tobytes()] for c, x in zip(names, parts)}})
+
+    schema = pa.schema([("slice", pa.int64()), *[(c, pa.binary()) for c in ("at", "after", "before", "sums")]])
+
+    def answer(block: pa.Table) -> pa.Table:
+        rows = block.to_pylist()
+        words, endings, pair_word, code, n = (
+            [np.frombuffer(r[c], kind) for r in rows] for c, kind in (("words", np.uint64), ("endings", np.uint8), ("pair_word", np.uint32), ("code", np.uint16), ("n", np.uint32))
+        )
+        distinct, first, place = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
+        ending = np.concatenate(endings)[first]
+        places = np.split(place, np.cumsum([len(w) for w in words])[:-1])
+        pair_word = np.concatenate([p[w] for p, w in zip(places, pair_word)])
+        code, n = np.concatenate(code).astype(np.int64), np.concatenate(n)
+        total = np.bincount(pair_word, n * (code >= CONTEXT * CLASSES), len(distinct))
+        frequent = np.flatnonzero(total >= LEAST_COUNT)
+        order = np.argsort(pair_word, kind="stable")
+        pair_word, code, n = pair_word[order], code[order], n[order]
+        vectors = [np.zeros((len(frequent), w), t) for w, t in ((SIZE, np.float16), (SIZE, np.float16), (CONTEXT, np.float32))]
+        changed = np.zeros((ENDINGS, CLASSES))
+        for start in range(0, len(frequent), 512):
+            part = frequent[start : start + 512]
+            a, b = np.searchsorted(pair_word, [part[0], part[-1] + 1])
+            row = np.searchsorted(part, pair_word[a:b])
+            own = part[row] == pair_word[a:b]
+            counts = np.bincount((row * CODES + code[a:b])[own], n[a:b][own], len(part) * CODES).reshape(len(part), CODES).astype(np.float32)
+            later, earlier = counts[:, : CONTEXT * CLASSES], counts[:, CONTEXT * CLASSES :]
+            shared = WORDS + ending[part].astype(np.int64)
+            sizes = np.repeat(later.reshape(-1, CONTEXT, CLASSES).sum(2), CLASSES, axis=1)
+            one = own_vectors(later, sizes * flat[shared], after)
+            two = own_vectors(earlier, earlier.sum(1, keepdims=True) * usual[shared], before)
+            sums = (flat[shared] * np.exp(one.astype(np.float32) @ after.T)).reshape(-1, CONTEXT, CLASSES).sum(2)
+            for all_, some in zip(vectors, (one, two, sums)):
+                all_[start : start + 512] = some
+            np.add.at(changed, ending[part], (total[part, None] + 0.5) * np.expm1(two.astype(np.float64) @ before.T))
+        slot = np.full(len(distinct), -1)
+        slot[frequent] = np.arange(len(frequent))
+        out = [{"slice": None, "sums": changed.tobytes()}]
+        for r, p in zip(rows, places):
+            own = slot[p] >= 0
+            values = [v[slot[p][own]].tobytes() for v in vectors]
+            out.append({"slice": r["slice"], "at": np.frombuffer(r["at"], np.uint32)[own].tobytes(), **dict(zip(("after", "before", "sums"), values))})
+        return pa.Table.from_pylist(out, schema=schema)
+
+    asked = texts.mapInArrow(ask, "block int, slice long, " + ", ".join(f"{c} binary" for c in names))
+    return asked.groupBy("block").applyInArrow(answer, "slice long, at binary, after binary, before binary, sums binary")
+
+
+def class_totals(vectors: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """What the weights of all words of a shared class (row) add up to after each class (column)."""
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(ENDINGS * CLASSES)
+        for batch in batches:
+            for sums in batch.column("sums").to_pylist():
+                total += np.frombuffer(sums)
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    total = np.repeat(vocabulary.counts + 0.5 * (vocabulary.kinds + 1), CLASSES)
+    for r in vectors.where("slice is null").select("sums").mapInArrow(added, "sums binary").toLocalIterator():
+        total = total + np.frombuffer(r["sums"])
+    return total.reshape(ENDINGS, CLASSES)
+
+
+def _products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Products of rows ``i`` of ``a`` with rows ``j`` of ``b``; row -1 of ``a`` is zero."""
+    out = np.zeros(len(i))
+    own = np.flatnonzero(i >= 0)
+    for some in np.array_split(own, len(own) // 100_000 + 1):
+        out[some] = np.einsum("nd,nd->n", a[i[some]].astype(np.float32), b[j[some]])
+    return out
+
+
 def score_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     """One row per document: log10 probability of its text, by the model and by word counts alone.
 
@@ -251,7 +405,12 @@ def score_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
 
     n_documents = texts.select("held").mapInArrow(trained, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     vocabulary = Vocabulary(counts.where("slice is null"), n_documents)
-    chances = train_log_bilinear(class_pairs(texts, vocabulary))
+    pairs = class_pairs(texts, vocabulary)
+    chances = np.stack([10 ** train_log_bilinear(p) for p in pairs])
+    weights = distance_weights(texts, vocabulary, chances)
+    after, before = class_features(chances)
+    vectors = stored(word_vectors(texts, vocabulary, pairs, chances, blocks), "word-vectors")
+    totals = class_totals(vectors, vocabulary)
     n_tokens, n_words = vocabulary.n_tokens, vocabulary.n_words
     names = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
@@ -260,7 +419,9 @@ def score_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
         row = slice_.to_pylist()[0]
         words = np.frombuffer(row["words"], np.uint64)
         known = np.zeros(len(words), np.int64)
-        replies = sorted(answers.select(["block", "counts"]).to_pylist(), key=lambda r: r["block"])
+        replies = answers.to_pylist()
+        own = [r for r in replies if r["block"] is None]
+        replies = sorted((r for r in replies if r["block"] is not None), key=lambda r: r["block"])
         if replies:
             known[np.argsort(words % np.uint64(blocks), kind="stable")] = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in replies])
         kind = vocabulary.classes(words, np.frombuffer(row["endings"], np.uint8))
@@ -269,8 +430,24 @@ def score_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
         places = np.delete(np.arange(len(tokens)), ends)
         seen = np.full(len(tokens), n_documents)
         seen[places] = known[word]
-        model = chances[np.concatenate([[END], tokens[:-1]]), tokens]
-        model[places] += vocabulary.inside(kind, known)[word]
+        at, afters, befores, sums = (
+            np.frombuffer(b"".join(r[c] for r in own), t) for c, t in (("at", np.uint32), ("after", np.float16), ("before", np.float16), ("sums", np.float32))
+        )
+        slot = np.full(len(words), -1)
+        slot[at] = np.arange(len(at))
+        slots = np.full(len(tokens), -1)
+        slots[places] = slot[word]
+        afters, befores, sums = afters.reshape(-1, SIZE), befores.reshape(-1, SIZE), np.vstack([sums.reshape(-1, CONTEXT), np.ones(CONTEXT)])
+        model = np.zeros(len(tokens))
+        for k in range(CONTEXT):
+            earlier = _earlier(ends, k + 1)
+            change = np.exp(_products(afters, slots[earlier], after, k * CLASSES + tokens)) / sums[slots[earlier], k]
+            model += weights[k] * chances[k][tokens[earlier], tokens] * change
+        model = np.log10(model)
+        last = tokens[_earlier(ends, 1)]
+        shared = np.flatnonzero((tokens >= WORDS) & (tokens != END))
+        weight = np.log10(seen[shared] + 0.5) + _products(befores, slots[shared], before, last[shared]) / np.log(10)
+        model[shared] += weight - np.log10(totals[tokens[shared] - WORDS, last[shared]])
         base = np.log10((seen + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
         starts = np.concatenate([[0], ends[:-1] + 1])
         sums = [np.add.reduceat(x, starts) for x in (seen > 0, base, model)]
@@ -279,4 +456,5 @@ def score_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     answers = counts.where("slice is not null").select("slice", "block", "counts")
+    answers = answers.unionByName(vectors.where("slice is not null"), allowMissingColumns=True)
     return texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, schema)

@@ -175,6 +175,18 @@ def test_model_beats_word_counts_on_held_out_text(spark):
     assert sum(r.score for r in found) > 0.5 * sum(r.base_score for r in found)
 
 
+def test_words_beyond_the_most_frequent_say_what_follows(spark):
+    # Made-up corpus of 1,000 equally frequent words with one ending; each says whether "yes" or "no" follows.
+    pick = random.Random(5)
+    training = [i for i in range(1000) if not language_model.is_held_out(i)][:400]
+    held_out = iter(i for i in range(1000, 20_000) if language_model.is_held_out(i))
+    rows = [(i, " ".join(f"w{k}xx {('no', 'yes')[k % 2]}" for k in pick.choices(range(1000), k=60))) for i in training]
+    asked = {next(held_out): (k, answer) for k in range(1000) for answer in (0, 1)}
+    rows += [(i, f"w{k}xx {('no', 'yes')[answer]}") for i, (k, answer) in asked.items()]
+    scores = {asked[r.doc_id]: r.score for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()}
+    assert sum(scores[k, k % 2] > scores[k, 1 - k % 2] for k in range(1000)) > 950
+
+
 def test_word_count_scores(docs, texts):
     words = {i: [*WORD.findall(t.translate(LOWER)), None] for i, t in texts.items()}
     counts = Counter(w for i, own in words.items() if zlib.crc32(str(i).encode()) % 5 != 1 for w in own)
