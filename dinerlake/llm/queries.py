@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlake.llm import exact_dedup, language_model, license_scan, line_dedup, mixing, packing, quality, repeated_text, shingle_join, token_files
+from dinerlake.llm import (
+    byte_bpe,
+    exact_dedup,
+    language_model,
+    license_scan,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    repeated_text,
+    shingle_join,
+    token_files,
+)
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,3 +80,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of every document under a log-bilinear model and under word counts."""
     return language_model.score_documents(documents(spark, source_dir))
+
+
+def byte_token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checksums of every document's byte-level token ids and of the text they decode to."""
+    decoded = byte_bpe.decode(byte_bpe.encode(documents(spark, source_dir)))
+    ids, text = F.sha2("tokens", 256), F.sha2(F.col("text").cast("binary"), 256)
+    return decoded.select("doc_id", "n_tokens", ids.alias("ids_sha256"), text.alias("decoded_sha256"))
