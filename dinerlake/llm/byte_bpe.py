@@ -23,8 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dinerlake.llm.tokens import CACHED_WORDS, slices
+from dinerlake.llm.tokens import slices
 
+KNOWN_PIECES = 150_000
+AT_ONCE = 5_000  # the library keeps far more than the ids of what it encodes in one call
+SLICE_BYTES = 1_500_000
 WHITE = b"\t\n\x0b\x0c\r "
 _codecs: dict[int, "ByteBpe"] = {}
 
@@ -106,11 +109,13 @@ class ByteBpe:
 
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces and add them to the known ones."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for piece in found for i in piece), "<u4", int(sizes.sum()))
+        sizes, pool = [self.sizes], [self.pool]
+        for at in range(0, len(pieces), AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at : at + AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            pool.append(np.fromiter((i for piece in found for i in piece), "<u4", int(sizes[-1].sum())))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.sizes, self.pool = np.concatenate([self.sizes, sizes]), np.concatenate([self.pool, ids])
+        self.sizes, self.pool = np.concatenate(sizes), np.concatenate(pool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and each text's offset among them (one more than texts)."""
@@ -125,7 +130,7 @@ class ByteBpe:
         pieces = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > KNOWN_PIECES:
             self.forget()
         self.learn([p for p in distinct if p not in self.known])
         row = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
@@ -180,7 +185,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     shared = SharedByteBpe(docs.sparkSession, tokenizer)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             ids, bounds = shared.codec().encode(batch.column("text"))
             ends = pa.py_buffer((bounds * 4).astype(np.int32))
             tokens = pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, pa.py_buffer(ids)])
@@ -201,7 +206,7 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     rows = encoded.drop("text")
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column="tokens"):
+        for batch in slices(batches, SLICE_BYTES, "tokens"):
             tokens = pa.concat_arrays([pc.fill_null(batch.column("tokens"), b"").cast(pa.large_binary())])
             ends = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset : tokens.offset + len(tokens) + 1]
             ids = np.frombuffer(tokens.buffers()[2] or b"", "<u4", (ends[-1] - ends[0]) // 4, ends[0])
