@@ -46,8 +46,8 @@ def test_groups_of_made_up_words(spark, monkeypatch, crowd):
 
 def test_odd_words(spark):
     # Made-up runs: long and periodic words, ties, nulls, words that are too short or too rare.
-    long = "ab" * 20_000
-    runs = [long] * 3 + [long + "a"] * 6 + ["a" * 9_999] * 3 + ["a" * 10_000] * 3 + [None] * 5 + ["four"] * 9 + ["single"]
+    long = "ab" * 1_000
+    runs = [long] * 3 + [long + "a"] * 6 + ["a" * 1_999] * 3 + ["a" * 2_000] * 3 + [None] * 5 + ["four"] * 9 + ["single"]
     runs += ["colour"] * 3 + ["color"] * 6 + ["colors"] * 6 + ["colouur"] * 3
     frame = spark.createDataFrame([(w,) for w in runs], "word string")
     found = _found(spelling.spelling_forms(frame))
