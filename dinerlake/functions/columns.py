@@ -22,7 +22,7 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 # A plain decimal number: optional sign, digits, optional '.' and digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 DELAYED = "order delayed"
 ON_TIME = "order on-time"

@@ -97,6 +97,7 @@ def merge_into(
     update_columns: Sequence[str] | None = None,
     add_new_columns: bool = False,
     order_by: str | None = None,
+    keep_later: bool = False,
 ) -> DataFrame:
     """The rows of ``target`` after upserting ``source`` on ``keys``.
 
@@ -111,6 +112,8 @@ def merge_into(
     * A missing target (None) counts as empty.
     * ``order_by`` lets ``source`` hold several batches, applied in that
       column's ascending order; it must not be NULL.
+    * ``keep_later`` leaves a matched target row as it is if its ``order_by``
+      is later than the batch's.
     """
     if not keys:
         return source
@@ -155,6 +158,9 @@ def merge_into(
     joined = renamed.join(collapsed, on=keys, how="full_outer")
     in_source = F.col(_IN_SOURCE).isNotNull()
     in_target = F.col(_IN_TARGET).isNotNull()
+    if keep_later and order_by in target_columns:
+        later = F.col(_TARGET_PREFIX + order_by) > F.col(f"{_LATEST}.{order_by}")
+        in_source = in_source & ~F.coalesce(later, F.lit(False))
 
     def output(c: str) -> Column:
         if c in keys:

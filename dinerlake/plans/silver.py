@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.operators.frames import keys_present, null_key_rows
-from dinerlake.operators.merge import ConflictingKeyError, is_conflict_error, merge_into
+from dinerlake.operators.merge import ConflictingKeyError, merge_into
 from dinerlake.plans.entities import ENTITIES, Entity, entity
 from dinerlake.plans.steps import run_together
+from dinerlake.plans.upsert import upsert_table
 from dinerlake.sources.readers import BATCH_DATE, Landing
-from dinerlake.sources.tables import PARTITION_COLUMN, Lakehouse
+from dinerlake.sources.tables import Lakehouse
 
 LOAD_TYPES = ("full", "incremental")
 LAYER = "silver"
@@ -61,59 +62,14 @@ def cleaned_batch(spark: SparkSession, landing: Landing, name: str, schedule_dat
     return e.cleaned(batch, schedule_date)
 
 
-def _load_month(df: DataFrame) -> DataFrame:
-    """Add the storage partition column: the month of each row's load date."""
-    return df.withColumn(PARTITION_COLUMN, F.substring("load_date", 1, 7))
-
-
 def load_full(lake: Lakehouse, landing: Landing, name: str, schedule_date: str) -> DataFrame:
-    """Replace a silver table by one cleaned batch; returns the new table."""
-    e = entity(name)
-    batch = _load_month(cleaned_batch(lake.spark, landing, name, schedule_date))
-    return lake.replace(batch, e.name, LAYER, bucket_by=e.keys, partition_by=[PARTITION_COLUMN])
-
+    """Replace a silver table by one cleaned batch; returns the new table.
 
-def _months(df: DataFrame) -> list[str]:
-    """The distinct partition months of a frame: a handful of values."""
-    return sorted(r[0] for r in df.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
-
-
-def merge_batches(
-    lake: Lakehouse,
-    name: str,
-    cleaned: DataFrame,
-    keys: Sequence[str],
-    *,
-    update_columns: Sequence[str] | None = None,
-    add_new_columns: bool = False,
-) -> DataFrame:
-    """Upsert cleaned batches into a keyed silver table, rewriting only what changes.
-
-    Rows are stored partitioned by the month of their key's first load,
-    which a merge never changes. The months touched by a batch are those
-    of its matched keys (found by joining the batch keys with the table's
-    key column, a narrow scan) and the months of its own load dates, where
-    new keys go. Only those partitions are read, merged and replaced; when
-    the batch adds columns the whole table is rewritten instead.
+    Rows are written where they are read, NULL keys included. The next
+    incremental load arranges the table by key.
     """
     e = entity(name)
-    source = _load_month(cleaned)
-    if update_columns is None:
-        update_columns = [c for c in cleaned.columns if c not in keys]
-    stored = lake.stored_or_none(e.name)
-    partitioned = stored is not None and PARTITION_COLUMN in stored.columns
-    new_columns = stored is not None and bool(set(cleaned.columns) - set(stored.columns)) and add_new_columns
-    if not partitioned or new_columns:
-        merged = merge_into(
-            stored, source, keys, update_columns=update_columns, add_new_columns=add_new_columns, order_by="load_date"
-        )
-        return lake.replace(merged, e.name, LAYER, bucket_by=keys, partition_by=[PARTITION_COLUMN])
-    batch_keys = source.where(keys_present(keys)).select(*keys).distinct()
-    matched = stored.select(*keys, PARTITION_COLUMN).join(batch_keys, on=list(keys))
-    touched = _months(matched.select(PARTITION_COLUMN).unionByName(source.select(PARTITION_COLUMN)))
-    target = stored.where(F.col(PARTITION_COLUMN).isin(touched))
-    merged = merge_into(target, source, keys, update_columns=update_columns, order_by="load_date")
-    return lake.replace_partitions(merged, e.name, LAYER)
+    return upsert_table(lake, e.name, cleaned_batch(lake.spark, landing, name, schedule_date), (), layer=LAYER)
 
 
 def upsert_batches(
@@ -133,25 +89,23 @@ def upsert_batches(
     some of a day's rows, so that its rejected rows get a folder of their own.
     """
     keys = e.keys if keys is None else tuple(keys)
-    cleaned = e.cleaned(bronze, F.col(BATCH_DATE))
+    steps = [
+        lambda: upsert_table(
+            lake,
+            e.name,
+            e.cleaned(bronze, F.col(BATCH_DATE)),
+            keys,
+            layer=LAYER,
+            update_columns=update_columns,
+            add_new_columns=add_new_columns,
+        )
+    ]
     if keys:
-        steps = [
-            lambda: merge_batches(
-                lake, e.name, cleaned, keys, update_columns=update_columns, add_new_columns=add_new_columns
-            ),
-            # The quarantine write reads only rows with a NULL key, a filter the
-            # Parquet scan can answer from row-group NULL counts; it runs beside
-            # the merge as its own job.
-            lambda: lake.write_quarantine(null_key_rows(bronze, keys), e.name, part),
-        ]
-    else:
-        steps = [lambda: lake.replace(_load_month(cleaned), e.name, LAYER, partition_by=[PARTITION_COLUMN])]
-    try:
-        return run_together(steps)[0]
-    except Exception as error:
-        if is_conflict_error(error):
-            raise ConflictingKeyError(f"{e.name}: a batch holds different rows for one key") from error
-        raise
+        # The quarantine write reads only rows with a NULL key, a filter the
+        # Parquet scan can answer from row-group NULL counts; it runs beside
+        # the merge as its own job.
+        steps.append(lambda: lake.write_quarantine(null_key_rows(bronze, keys), e.name, part, bronze))
+    return run_together(steps)[0]
 
 
 def check_same_day_rows(lake: Lakehouse, e: Entity, bronze: DataFrame) -> None:

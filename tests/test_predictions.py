@@ -66,8 +66,9 @@ def test_ratings_no_worse_than_the_mean(current):
 
 def test_prediction_jobs_score_the_right_rows(spark, medium_dir, current):
     orders, payments = current["orders"], current["payments"]
-    undelivered = orders.where(F.col("delivery_status").isNull() | (F.col("delivery_status") != "Delivered")).count()
-    assert jobs.delivery_time_prediction(spark, medium_dir).count() == undelivered
+    state = F.coalesce(F.lower(F.trim("delivery_status")), F.lit(""))
+    underway = orders.where(~state.isin("delivered", "cancelled")).count()
+    assert jobs.delivery_time_prediction(spark, medium_dir).count() == underway
     status = F.upper(F.trim("status"))
     open_payments = payments.where(F.col("status").isNull() | (status == "PENDING")).count()
     probabilities = jobs.payment_failure_prediction(spark, medium_dir)
