@@ -21,7 +21,20 @@ from dinerlake.functions.columns import (
     zero_failed_amount,
 )
 from dinerlake.operators import frames
-from dinerlake.plans import gold, history, identity, predictions, quality, reports, runs, silver
+from dinerlake.plans import (
+    audit,
+    directory,
+    erasure,
+    gold,
+    history,
+    identity,
+    predictions,
+    quality,
+    replay,
+    reports,
+    runs,
+    silver,
+)
 from dinerlake.plans.entities import ENTITIES
 from dinerlake.plans.steps import run_together
 from dinerlake.sources.readers import BATCH_DATE, BatchTable
@@ -245,6 +258,36 @@ def upsert_keyless(spark: SparkSession, source_dir: str, schedule_date: str | No
     return silver.load_incremental(lake, src, "payments", date, keys=())
 
 
+def partner_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants and drivers in one table of their own, upserted from all batches."""
+    return directory.load_partner_directory(new_lake(spark), landing(source_dir))
+
+
+# Corrections to tables that are already loaded.
+
+
+def quarantine_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current orders after rows that had landed without their key are loaded with the repaired one."""
+    lake, src = new_lake(spark), landing(source_dir)
+    silver.load_incremental(lake, src, "orders")
+    repairs = spark.read.parquet(f"{source_dir}/order_key_repairs.parquet")
+    return replay.replay_quarantine(lake, src, "orders", repairs, "payment_id")
+
+
+def erase_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows removed from each table that names customers when those who never ordered are erased."""
+    lake = new_lake(spark)
+    _orders_fact(lake, source_dir, "users", "ratings")
+    run_together(
+        [
+            lambda: lake.replace(gold.dimension(lake.read("users")), "dim_users", gold.LAYER),
+            lambda: lake.replace(gold.fact_ratings(lake.read("ratings"), lake.read("orders")), "fact_ratings", gold.LAYER),
+        ]
+    )
+    never_ordered = lake.read("users").join(lake.read("orders").select("user_id"), "user_id", "left_anti")
+    return erasure.erase_customers(lake, never_ordered)
+
+
 # Reports over current silver and gold.
 
 
@@ -461,6 +504,12 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_key_report(_raw_tables(spark, source_dir), _raw_keys())
 
 
+def batch_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity and batch: rows received and set aside, keys added, changed and repeated."""
+    tables = {name: _raw(spark, source_dir, name) for name in ENTITIES}
+    return audit.batch_load_audit(tables, {name: e.keys for name, e in ENTITIES.items()})
+
+
 def conflicting_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys with different rows inside one landing batch."""
     tables = {name: _raw(spark, source_dir, name) for name in ENTITIES}

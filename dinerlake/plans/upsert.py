@@ -74,8 +74,10 @@ def upsert_table(
     }
     stored = lake.stored_or_none(table)
     bucketed_by = merge_keys(lake, table)
+    if stored is not None and PARTITION_COLUMN in stored.columns and not dated:
+        raise ValueError(f"{table} is kept by load month, but the batch has no {LOAD_DATE}")
     try:
-        if stored is None or not bucketed_by or PARTITION_COLUMN not in stored.columns or not dated:
+        if stored is None or not bucketed_by or PARTITION_COLUMN not in stored.columns:
             merged = merge_into(stored, source, keys, **options)
             partition_by = [PARTITION_COLUMN] if PARTITION_COLUMN in merged.columns else None
             return lake.replace(merged, table, layer, bucket_by=keys, partition_by=partition_by, arranged=True)

@@ -67,7 +67,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every raw table of ``folder`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ENTITY_TABLES:
+    for t in (*ENTITY_TABLES, "order_key_repairs"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
