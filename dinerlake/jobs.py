@@ -23,6 +23,7 @@ from dinerlake.functions.columns import (
 from dinerlake.operators import frames
 from dinerlake.plans import (
     audit,
+    capacity,
     directory,
     erasure,
     gold,
@@ -33,6 +34,7 @@ from dinerlake.plans import (
     replay,
     reports,
     runs,
+    segments,
     silver,
 )
 from dinerlake.plans.entities import ENTITIES
@@ -455,6 +457,18 @@ def approx_heavy_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_heavy_restaurants(_current(spark, source_dir, "orders", "resturant_id"))
 
 
+def restaurant_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per restaurant and UTC day: the most orders open at once, and when."""
+    return capacity.restaurant_peak_load(_current(spark, source_dir, "orders", "resturant_id", *TIMING_COLUMNS))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ordering customer's scores for recency, frequency and spend."""
+    return segments.customer_segments(
+        _current(spark, source_dir, "orders", *ORDER_COLUMNS), _current_payments_fact(spark, source_dir, "amount", "status")
+    )
+
+
 # Histories.
 
 
