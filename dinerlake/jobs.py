@@ -31,6 +31,7 @@ from dinerlake.plans import (
     identity,
     predictions,
     quality,
+    recommendations,
     replay,
     reports,
     runs,
@@ -621,6 +622,15 @@ def payment_failure_prediction(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def restaurant_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's five best restaurants among those not ordered from."""
+    liked = recommendations.preferences(
+        _current(spark, source_dir, "orders", "user_id", "resturant_id"),
+        _current(spark, source_dir, "ratings", "user_id", "resturant_id", "raitings"),
+    )
+    return recommendations.restaurant_recommendations(liked.checkpoint())
+
+
 def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted rating of delivered orders without a rating."""
     return predictions.rating_prediction(_current(spark, source_dir, "orders"), _current(spark, source_dir, "ratings"))
