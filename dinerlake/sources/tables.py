@@ -35,8 +35,10 @@ PART_COLUMN = "load_part"
 READ_ATTEMPTS = 5
 # Partition column of keyed silver tables: the month ('yyyy-MM') of a key's
 # first load. It never changes for a key, so a merge rewrites only the
-# partitions its keys live in. ``Lakehouse.read`` leaves it out.
+# partitions its keys live in. ``Lakehouse.read`` leaves storage columns out.
 PARTITION_COLUMN = "first_load_month"
+# Partition column of running counts: the day a group belongs to.
+COUNT_DAY = "count_day"
 _PARTITION_VALUE = re.compile(r"[0-9A-Za-z][0-9A-Za-z_-]*")
 
 
@@ -149,7 +151,7 @@ class Lakehouse:
         """
         df = self.stored(table)
         df = df.where(condition) if condition is not None else df
-        return df.drop(PARTITION_COLUMN)
+        return df.drop(PARTITION_COLUMN, COUNT_DAY)
 
     def stored(self, table: str) -> DataFrame:
         """The table as stored, partition column included."""

@@ -10,10 +10,9 @@ upserted on the table's key, and upserting the same micro-batch again
 changes nothing, so a micro-batch replayed after a failure is harmless and
 the table is exactly-once in effect.
 
-Counts must include late rows, so no watermark drops them: the streaming
-deduplication state keeps every (group, id) pair seen. For long-running
-queries use the RocksDB state store provider, which keeps that state on
-local disk and in checkpoints rather than in executor memory.
+Distinct counts include rows however late they are. The ids counted so far
+are kept in a lake table by day, beside the counts, rather than in streaming
+state. A micro-batch reads and rewrites only the days that its rows belong to.
 """
 
 from __future__ import annotations
@@ -27,11 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dinerlake.functions.columns import epoch_to_timestamp, utc_day
-from dinerlake.operators.merge import merge_into
 from dinerlake.plans.entities import entity
 from dinerlake.plans.silver import check_same_day_rows, upsert_batches
 from dinerlake.sources.readers import BATCH_DATE, normalize_format
-from dinerlake.sources.tables import Lakehouse
+from dinerlake.sources.tables import COUNT_DAY, Lakehouse
 
 
 def read_landing_stream(
@@ -86,56 +84,58 @@ def upsert_stream(
     return _run(query) if available_now else query
 
 
-def counts_into_table(
+def count_distinct_stream(
     lake: Lakehouse,
-    counts: DataFrame,
+    rows: DataFrame,
     table: str,
     keys: Sequence[str],
+    counted: str,
+    name: str,
     checkpoint: str,
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep a table of running counts from an update-mode aggregation.
+    """Keep a table of how many distinct ``counted`` values each group of ``keys`` has had.
 
-    Each micro-batch carries the new totals of the groups it changed; they
-    replace those groups' rows, and other groups keep theirs.
+    ``rows`` is a stream of the keys, the counted id and ``count_day``, the
+    day that a group belongs to. The number goes into the column ``name``.
+    Ids already seen are in the table ``{table}_ids``, so a micro-batch that
+    is run again, or brings known ids, changes nothing.
     """
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        merged = merge_into(lake.read_or_none(table), batch, keys)
-        lake.replace(merged, table, "gold", bucket_by=keys)
+    def store(df: DataFrame, target: str, bucket_by: Sequence[str] | None = None) -> None:
+        if lake.exists(target):
+            lake.replace_partitions(df, target, "gold")
+        else:
+            lake.replace(df, target, "gold", bucket_by, [COUNT_DAY])
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    def apply(batch: DataFrame, _epoch: int) -> None:
+        ids = f"{table}_ids"
+        batch = batch.select(*keys, counted, COUNT_DAY).distinct().persist()
+        days = [r[0] for r in batch.select(COUNT_DAY).distinct().collect()]
+        if days:
+            seen = lake.stored_or_none(ids)
+            new = batch if seen is None else seen.where(F.col(COUNT_DAY).isin(days)).unionByName(batch).distinct()
+            store(new, ids, [counted])
+            groups = lake.stored(ids).where(F.col(COUNT_DAY).isin(days)).groupBy(*keys, COUNT_DAY)
+            store(groups.agg(F.count(F.lit(1)).alias(name)), table)
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     return _run(query) if available_now else query
 
 
-def failed_payments_hourly(payments: DataFrame) -> DataFrame:
-    """Distinct failed payments per one-hour UTC window of payment time.
-
-    A payment counts once per window however often it is re-sent; rows are
-    never dropped as late, so arrival order does not change the totals.
-    """
+def failed_payments(payments: DataFrame) -> DataFrame:
+    """Ids of failed payments with the one-hour UTC window of their payment time."""
     ts = epoch_to_timestamp("payment_date")
-    failed = payments.where(
-        (F.col("status") == "Failed") & F.col("payment_id").isNotNull() & ts.isNotNull()
-    ).select("payment_id", F.window(ts, "1 hour").start.alias("window_start"))
-    return (
-        failed.dropDuplicates(["window_start", "payment_id"])
-        .groupBy("window_start")
-        .agg(F.count(F.lit(1)).alias("failed_payments"))
-    )
-
-
-def restaurant_order_counts(orders: DataFrame) -> DataFrame:
-    """Distinct orders per restaurant per UTC order day, late rows included."""
+    failed = payments.where((F.col("status") == "Failed") & F.col("payment_id").isNotNull() & ts.isNotNull())
+    return failed.select(F.window(ts, "1 hour").start.alias("window_start"), "payment_id", utc_day(ts).cast("string").alias(COUNT_DAY))
+
+
+def restaurant_orders(orders: DataFrame) -> DataFrame:
+    """Ids of orders with their restaurant and UTC order day."""
     ts = epoch_to_timestamp("order_placed_date")
-    timed = orders.where(F.col("order_id").isNotNull() & ts.isNotNull()).select(
-        "resturant_id", utc_day(ts).alias("order_day"), "order_id"
-    )
-    return (
-        timed.dropDuplicates(["resturant_id", "order_day", "order_id"])
-        .groupBy("resturant_id", "order_day")
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
+    timed = orders.where(F.col("order_id").isNotNull() & ts.isNotNull())
+    return timed.select("resturant_id", utc_day(ts).alias("order_day"), "order_id", utc_day(ts).cast("string").alias(COUNT_DAY))

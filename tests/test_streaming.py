@@ -38,8 +38,9 @@ def test_failed_payment_counts_match_a_batch_count(spark, small_dir, tmp_path):
     landing = str(tmp_path / "landing")
     land(spark, src, "payments", landing, days)
     lake = Lakehouse.in_shared_folder(spark)
-    counts = streaming.failed_payments_hourly(streaming.read_landing_stream(spark, landing, "payments", max_files_per_trigger=7))
-    streaming.counts_into_table(lake, counts, "failed_hourly", ["window_start"], str(tmp_path / "checkpoint"))
+    rows = streaming.failed_payments(streaming.read_landing_stream(spark, landing, "payments", max_files_per_trigger=20))
+    count = ("failed_hourly", ["window_start"], "payment_id", "failed_payments")
+    streaming.count_distinct_stream(lake, rows, *count, str(tmp_path / "checkpoint"))
     ts = epoch_to_timestamp("payment_date")
     expected = (
         raw.where((F.col("status") == "Failed") & F.col("payment_id").isNotNull() & ts.isNotNull())
@@ -47,3 +48,27 @@ def test_failed_payment_counts_match_a_batch_count(spark, small_dir, tmp_path):
         .agg(F.count_distinct("payment_id").alias("failed_payments"))
     )
     assert sorted(lake.read("failed_hourly").collect()) == sorted(expected.collect())
+    # The same files again, as a new stream: known ids change nothing.
+    streaming.count_distinct_stream(lake, rows, *count, str(tmp_path / "again"))
+    assert sorted(lake.read("failed_hourly").collect()) == sorted(expected.collect())
+
+
+def test_counts_of_other_days_are_left_alone(spark, tmp_path):
+    lake = Lakehouse.in_shared_folder(spark)
+    schema = "shop int, id int, count_day string"
+    # Made-up ids; the second arrival repeats one and brings a late one for the first day.
+    arrivals = [[(1, 1, "2024-03-01"), (1, 2, "2024-03-02")], [(1, 1, "2024-03-01"), (1, 3, "2024-03-01"), (None, 3, "2024-03-01")]]
+    folders = []
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        streaming.count_distinct_stream(lake, stream, "counts", ["shop"], "id", "n", str(tmp_path / "checkpoint"))
+        files = lake.stored("counts").select("count_day", F.input_file_name().alias("file")).distinct().collect()
+        folders.append({r.count_day: r.file for r in files})
+    assert sorted(map(str, lake.stored("counts").select("count_day", "shop", "n").collect())) == [
+        "Row(count_day='2024-03-01', shop=1, n=2)",
+        "Row(count_day='2024-03-01', shop=None, n=1)",
+        "Row(count_day='2024-03-02', shop=1, n=1)",
+    ]
+    assert folders[0]["2024-03-02"] == folders[1]["2024-03-02"]
+    assert folders[0]["2024-03-01"] != folders[1]["2024-03-01"]
