@@ -6,16 +6,15 @@ told apart by the bytes themselves, so equality rests on no digest. Each
 step reads more bytes than the one before, so the number of steps grows with
 the logarithm of the longest text, and only documents that still share all
 bytes so far take part.
+
+Most documents are alone after the first step. A bitmap of fixed size, sent to
+every executor, tells which may not be, so that only their texts are moved.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,30 +22,26 @@ from dinerlake.llm.storage import stored
 
 FIRST_BYTES = 32
 GROWTH = 16
+BITMAP_BITS = 2**25  # 4 MB, in rows of 32,768 bits
 
 
-def _normalised(docs: DataFrame, with_text: bool) -> DataFrame:
-    """Size, first bytes and checksum of texts with A-Z in lower case."""
-    schema = "doc_id long, size long, digit binary, text_sha256 string" + ", rest binary" * with_text
+def _normalised(docs: DataFrame) -> DataFrame:
+    """Texts with A-Z in lower case as bytes, with their size and first bytes."""
+    lowered = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    rows = docs.select(F.col("doc_id").cast("long"), lowered.cast("binary").alias("bytes"))
+    digit = F.expr(f"substring(bytes, 1, {FIRST_BYTES})")
+    return rows.withColumn("size", F.length("bytes").cast("long")).withColumn("digit", digit)
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = pc.ascii_lower(pc.fill_null(batch.column("text"), "").cast(pa.large_string()))
-            text = text.cast(pa.large_binary())
-            columns = {
-                "doc_id": batch.column("doc_id").cast(pa.int64()),
-                "size": pc.binary_length(text).cast(pa.int64()),
-                "digit": pc.binary_slice(text.cast(pa.binary()), 0, FIRST_BYTES),
-            }
-            if with_text:
-                columns["text_sha256"] = pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in text])
-                columns["rest"] = text.cast(pa.binary())
-            else:
-                columns["text_sha256"] = pa.nulls(len(text), pa.string())
-            yield pa.RecordBatch.from_pydict(columns)
 
-    rows = docs.select("doc_id", "text").mapInArrow(convert, schema)
-    return rows.withColumn("rest", F.expr(f"substring(rest, {FIRST_BYTES + 1})")) if with_text else rows
+def _perhaps_in(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``perhaps``: false for rows that are surely in none of the groups."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_BITS))
+    part, bit = F.call_function("bitmap_bucket_number", place), F.call_function("bitmap_bit_position", place)
+    bits = groups.groupBy(part.alias("_part")).agg(F.call_function("bitmap_construct_agg", bit).alias("_bits"))
+    rows = rows.withColumn("_part", part).join(F.broadcast(bits), "_part", "left").withColumn("_bit", bit)
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    held = F.getbit(byte, F.col("_bit") % 8) == 1
+    return rows.withColumn("perhaps", F.coalesce(held, F.lit(False))).drop("_part", "_bits", "_bit")
 
 
 def _groups(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -60,13 +55,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts are equal when identical after lower-casing A-Z; null counts as
     empty. The largest doc_id of a group stays, null ids last; of repeated
-    rows with that id, one stays.
+    rows with that id, one stays. No documents give no rows.
     """
     keys = ["size", "digit"]
-    groups = _groups(_normalised(docs, with_text=False), keys)
-    rows = _normalised(docs, with_text=True).join(groups, keys, "left")
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "radix-rows")
-    alone = [rows.where("_next is null")]
+    texts = _normalised(docs)
+    groups = _groups(texts, keys)
+    rest = F.when(F.col("perhaps"), F.expr(f"substring(bytes, {FIRST_BYTES + 1})")).alias("rest")
+    rows = _perhaps_in(texts, groups, keys).select("doc_id", *keys, F.sha2("bytes", 256).alias("text_sha256"), "perhaps", rest)
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "radix-texts")
+    alone = [rows.where("not perhaps")]
+    rows = stored(rows.where("perhaps").join(groups, keys, "left"), "radix-rows")
+    alone.append(rows.where("_next is null"))
     same, rows, read, width = [], rows.where("_next is not null"), FIRST_BYTES, FIRST_BYTES
     while True:
         same.append(rows.where(F.col("size") <= read))
