@@ -64,18 +64,18 @@ def variants(lines: DataFrame) -> DataFrame:
     the gap and from the end after it, so all variants of a line come from one
     running sum over its words.
     """
-    words = lines.select("d1", "d2", "first", F.size("words").alias("n"), F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "word"))
-    line = Window.partitionBy("d1", "d2").orderBy("at")
+    words = lines.select("no", F.size("words").alias("n"), F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "word"))
+    line = Window.partitionBy("no").orderBy("at")
     from_start = F.when(F.col("at") < F.col("n"), F.xxhash64("word", "at")).otherwise(0)
     from_end = F.when(F.col("at") < F.col("n"), F.xxhash64("word", F.col("at") - F.col("n"))).otherwise(0)
     before = F.coalesce(F.bit_xor(from_start).over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     until = F.bit_xor(from_end).over(line.rowsBetween(Window.unboundedPreceding, 0))
-    whole = F.bit_xor(from_end).over(Window.partitionBy("d1", "d2"))
-    summed = words.select("d1", "d2", "first", "at", "n", before.alias("b"), whole.bitwiseXOR(until).alias("gap"), whole.bitwiseXOR(until).bitwiseXOR(from_end).alias("cut"))
+    whole = F.bit_xor(from_end).over(Window.partitionBy("no"))
+    summed = words.select("no", "at", "n", before.alias("b"), whole.bitwiseXOR(until).alias("gap"), whole.bitwiseXOR(until).bitwiseXOR(from_end).alias("cut"))
     # The place and the number of words that remain are part of the key.
     gap = F.when(F.col("at") < F.col("n"), F.struct(F.xxhash64("b", "gap", "at", F.col("n") - 1).alias("key"), F.lit(True).alias("gap")))
     cut = F.struct(F.xxhash64("b", "cut", "at", F.col("n")).alias("key"), F.lit(False).alias("gap"))
-    return summed.select("d1", "d2", "first", F.explode(F.array(gap, cut)).alias("v")).where("v is not null").select("d1", "d2", "first", "v.key", "v.gap")
+    return summed.select("no", F.explode(F.array(gap, cut)).alias("v")).where("v is not null").select("no", "v.key", "v.gap")
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
@@ -95,22 +95,24 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     parts = distinct.select("d1", "d2", "first", F.explode("halves").alias("half"))
     common = parts.groupBy("half").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("half")
     likely = parts.join(common, "half", "left_semi").select("d1", "d2", "first").distinct()
+    # Numbers in corpus order stand for the lines from here on.
+    likely = stored(likely.sort("first").withColumn("no", F.monotonically_increasing_id()), "line-numbers")
     texts = lines.where("text is not null").select("row", "line", "text")
     likely = likely.withColumn("row", F.col("first.row")).withColumn("line", F.col("first.line"))
-    likely = stored(likely.join(texts, ["row", "line"]).select("d1", "d2", "first", F.split("text", " ").alias("words")), "likely-lines")
+    likely = stored(likely.join(texts, ["row", "line"]).select("no", "d1", "d2", F.split("text", " ").alias("words")), "likely-lines")
     found = stored(variants(likely), "line-variants")
     # Lines with one gap in common are one word apart from each other; a line
     # cut at a place is one word apart from those with a gap there.
     least = found.groupBy("key").agg(
-        F.min(F.when(F.col("gap"), F.col("first"))).alias("_gap"),
-        F.min(F.when(~F.col("gap"), F.col("first"))).alias("_cut"),
+        F.min(F.when(F.col("gap"), F.col("no"))).alias("_gap"),
+        F.min(F.when(~F.col("gap"), F.col("no"))).alias("_cut"),
         F.count(F.lit(1)).alias("_n"),
     )
     met = found.join(least.where("_n > 1 and _gap is not null").drop("_n"), "key")
     earlier = F.when(F.col("gap"), F.least("_gap", "_cut")).otherwise(F.col("_gap"))
-    pairs = met.withColumn("earlier", earlier).where("earlier < first").groupBy("d1", "d2").agg(F.min("earlier").alias("earlier"))
-    pairs = pairs.join(likely.select("d1", "d2", "words"), ["d1", "d2"])
-    partners = likely.select(F.col("first").alias("earlier"), F.col("words").alias("words2"))
+    pairs = met.withColumn("earlier", earlier).where("earlier < no").groupBy("no").agg(F.min("earlier").alias("earlier"))
+    pairs = pairs.join(likely, "no")
+    partners = likely.select(F.col("no").alias("earlier"), F.col("words").alias("words2"))
     near = pairs.join(partners, "earlier").where(one_word_apart(F.col("words"), F.col("words2"))).select("d1", "d2", F.lit(True).alias("near"))
     doubtful = distinct.select("d1", "d2", "first", "copies").join(near, ["d1", "d2"], "left").where("copies > 1 or near")
     gone = narrow.select("row", "line", "d1", "d2", "place").join(stored(doubtful, "doubtful-lines"), ["d1", "d2"])
