@@ -18,11 +18,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerlake.llm.bitmaps import perhaps_in
 from dinerlake.llm.storage import stored
 
 FIRST_BYTES = 32
 GROWTH = 16
-BITMAP_BITS = 2**25  # 4 MB, in rows of 32,768 bits
 
 
 def _normalised(docs: DataFrame) -> DataFrame:
@@ -33,17 +33,6 @@ def _normalised(docs: DataFrame) -> DataFrame:
     return rows.withColumn("size", F.length("bytes").cast("long")).withColumn("digit", digit)
 
 
-def _perhaps_in(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``perhaps``: false for rows that are surely in none of the groups."""
-    place = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_BITS))
-    part, bit = F.call_function("bitmap_bucket_number", place), F.call_function("bitmap_bit_position", place)
-    bits = groups.groupBy(part.alias("_part")).agg(F.call_function("bitmap_construct_agg", bit).alias("_bits"))
-    rows = rows.withColumn("_part", part).join(F.broadcast(bits), "_part", "left").withColumn("_bit", bit)
-    byte = F.expr("cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)")
-    held = F.getbit(byte, F.col("_bit") % 8) == 1
-    return rows.withColumn("perhaps", F.coalesce(held, F.lit(False))).drop("_part", "_bits", "_bit")
-
-
 def _groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The groups of two rows and more, each with a number of its own."""
     counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
@@ -61,7 +50,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     texts = _normalised(docs)
     groups = _groups(texts, keys)
     rest = F.when(F.col("perhaps"), F.expr(f"substring(bytes, {FIRST_BYTES + 1})")).alias("rest")
-    rows = _perhaps_in(texts, groups, keys).select("doc_id", *keys, F.sha2("bytes", 256).alias("text_sha256"), "perhaps", rest)
+    rows = perhaps_in(texts, groups, keys).select("doc_id", *keys, F.sha2("bytes", 256).alias("text_sha256"), "perhaps", rest)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "radix-texts")
     alone = [rows.where("not perhaps")]
     rows = stored(rows.where("perhaps").join(groups, keys, "left"), "radix-rows")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerlake.llm.bitmaps import perhaps_in
 from dinerlake.llm.storage import stored
 from dinerlake.llm.words import words_of
 
@@ -99,6 +100,7 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     likely = stored(likely.sort("first").withColumn("no", F.monotonically_increasing_id()), "line-numbers")
     texts = lines.where("text is not null").select("row", "line", "text")
     likely = likely.withColumn("row", F.col("first.row")).withColumn("line", F.col("first.line"))
+    texts = perhaps_in(texts, likely, ["row", "line"]).where("perhaps")
     likely = stored(likely.join(texts, ["row", "line"]).select("no", "d1", "d2", F.split("text", " ").alias("words")), "likely-lines")
     found = stored(variants(likely), "line-variants")
     # Lines with one gap in common are one word apart from each other; a line
