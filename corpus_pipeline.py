@@ -3,12 +3,14 @@
 Each stage takes (spark, docs, source_dir), reads the documents that the one
 before it kept, and returns a DataFrame. ``run`` writes each result as
 Parquet in the cluster's shared folder and hands the next stage what it
-reads back.
+reads back. No documents give no rows at any stage, and repeated rows count as
+documents of their own until a stage finds them alike.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinerlake.llm import line_dedup, mixing, packing, quality, shingle_join
 from dinerlake.llm.queries import documents
@@ -16,9 +18,12 @@ from dinerlake.llm.storage import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject; null and empty texts are among them."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    return quality.judge(docs, labels).where("kept").select(*docs.columns)
+    # The verdict brings columns of its own, so those of the documents get other names meanwhile.
+    own = {c: c if c in ("doc_id", "text") else f"_document_{c}" for c in docs.columns}
+    kept = quality.judge(docs.withColumnsRenamed(own), labels).where("kept")
+    return kept.select(*[F.col(name).alias(c) for c, name in own.items()])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -52,12 +52,12 @@ def change_history(bronze: DataFrame, key: str, column: str, previous: str) -> D
     One row per (key, batch) whose value differs from the key's previous
     batch; the first batch counts, with a NULL previous value. Values
     compare exactly and a change to or from NULL counts. Rows with a NULL
-    key are left out and exact copies collapse first.
+    key are left out. Of several values for a key in one batch the last in
+    text order counts.
     """
-    values = bronze.where(F.col(key).isNotNull()).select(key, BATCH_DATE, column).distinct()
-    # The value breaks ties, so a batch holding two values for a key still
-    # gives one deterministic order.
-    by_batch = Window.partitionBy(key).orderBy(BATCH_DATE, column)
+    latest = F.max(F.struct(column))[column].alias(column)
+    values = bronze.where(F.col(key).isNotNull()).groupBy(key, BATCH_DATE).agg(latest)
+    by_batch = Window.partitionBy(key).orderBy(BATCH_DATE)
     with_prev = values.select(
         key,
         BATCH_DATE,

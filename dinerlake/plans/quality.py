@@ -40,16 +40,19 @@ def data_quality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Cells are counted per distinct value first (a partial aggregate per map
     task), then per column, so the exact distinct count needs no set of
-    values in any one task.
+    values in any one task. Columns of a table without rows count 0.
     """
     cells = _union([_cells(df, name) for name, df in tables.items()])
     per_value = cells.groupBy("table_name", "column_name", "value", "blank").agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.coalesce(F.sum(F.when(F.col("blank"), F.col("_n"))), F.lit(0)).cast("bigint").alias("blank_count"),
+    counted = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("_n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("null_count"),
+        F.sum(F.when(F.col("blank"), F.col("_n"))).alias("blank_count"),
         F.count("value").alias("distinct_count"),
     )
+    names = [(table, column) for table, df in tables.items() for column in df.columns]
+    listed = cells.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    return listed.join(counted, ["table_name", "column_name"], "left").fillna(0)
 
 
 def duplicate_key_report(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -59,8 +62,8 @@ def duplicate_key_report(tables: Mapping[str, DataFrame], keys: Mapping[str, Seq
         key = list(keys[name])
         distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         rows = distinct_rows.agg(
-            F.sum("_n").cast("bigint").alias("row_count"),
-            (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("exact_copies"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
+            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("exact_copies"),
             F.coalesce(F.sum(F.when(~keys_present(key), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
         ).withColumn("table_name", F.lit(name))
         per_key = (

@@ -13,6 +13,8 @@ from dinerlake.plans import silver
 from dinerlake.plans.audit import batch_load_audit
 from dinerlake.plans.entities import ENTITIES
 from dinerlake.plans.erasure import CUSTOMER_TABLES, erase_customers
+from dinerlake.plans.history import change_history
+from dinerlake.plans.quality import data_quality_profile, duplicate_key_report
 from dinerlake.plans.replay import replay_quarantine
 from dinerlake.plans.upsert import merge_keys, upsert_table
 from dinerlake.sources.readers import BatchTable
@@ -173,3 +175,17 @@ def test_audit_compares_sets_of_rows(spark):
 def test_a_number_followed_by_a_line_end_is_none(spark):
     rows = spark.createDataFrame([("12.50",), (" 12.50 ",), ("12.50\n",), ("\n1",)], "v string")
     assert [r[0] is not None for r in rows.select(plain_decimal("v")).collect()] == [True, True, False, False]
+
+
+def test_checks_of_tables_without_rows(spark):
+    none = spark.createDataFrame([], "id long, v string, batch_date string")
+    profile = {tuple(r) for r in data_quality_profile({"things": none}).collect()}
+    assert profile == {("things", c, 0, 0, 0, 0) for c in none.columns}
+    assert [tuple(r) for r in duplicate_key_report({"things": none}, {"things": ["id"]}).collect()] == [("things", 0, 0, 0, 0, 0)]
+
+
+def test_one_change_for_each_key_and_batch(spark):
+    # Made-up statuses: the second batch holds two for one key.
+    rows = [(1, "a", "2024-03-01"), (1, "b", "2024-03-02"), (1, "a", "2024-03-02"), (1, "b", "2024-03-03"), (1, None, "2024-03-04")]
+    found = change_history(spark.createDataFrame(rows, "id long, v string, batch_date string"), "id", "v", "before")
+    assert {tuple(r) for r in found.collect()} == {(1, "2024-03-01", "a", None), (1, "2024-03-02", "b", "a"), (1, "2024-03-04", None, "b")}
