@@ -34,6 +34,10 @@ SHINGLE = 5
 PERCENT = 75
 # A shingle that so many slices of text hold comes late in the common order.
 COMMON = 12
+# Members of a shingle's list that one task compares at once with as many others.
+TILE = 256
+TASK_ROWS = 20_000
+SHINGLES_AT_ONCE = 4096
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -173,13 +177,88 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "n", "n2", overlap), "shingle-pairs")
 
 
-def _countable(pairs: DataFrame) -> DataFrame:
-    """Sum the pairs' overlap counts and drop those that cannot reach the bound.
-
-    ``rest`` and ``rest2`` are the shared shingles that the count leaves out.
+def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many values each two lists have in common: a product of incidence matrices, some columns at a time."""
+    values, codes = np.unique(np.concatenate([left.flatten(), right.flatten()]), return_inverse=True)
+    owners = [np.repeat(np.arange(len(side)), pc.list_value_length(side)) for side in (left, right)]
+    codes = np.split(codes, [len(owners[0])])
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(values), SHINGLES_AT_ONCE):
+        blocks = []
+        for side, owner, code in zip((left, right), owners, codes):
+            inside = (code >= start) & (code < start + SHINGLES_AT_ONCE)
+            block = np.zeros((len(side), min(SHINGLES_AT_ONCE, len(values) - start)), np.float32)
+            block[owner[inside], code[inside] - start] = 1
+            blocks.append(block)
+        counts += blocks[0] @ blocks[1].T
+    return counts
+
+
+def _open_pairs(cells: pa.Table) -> pa.Table:
+    """Pairs of documents in different components whose overlap counts can reach the bound.
+
+    Each cell has some members ``left`` of a list, none of the list's main
+    component, and some others to compare them with.
+    """
+    cells = cells.combine_chunks().sort_by([("hash", "ascending"), ("i", "ascending"), ("j", "ascending"), ("left", "ascending")])
+    col = {c: cells[c].to_numpy() for c in cells.column_names if c != "prefix"}
+    prefix = cells["prefix"].combine_chunks()
+    begins = np.flatnonzero(np.r_[True, np.any([np.diff(col[c]) != 0 for c in ("hash", "i", "j")], axis=0)])
+    found = [np.empty((0, 2), np.int64)]
+    for begin, end in zip(begins, np.append(begins[1:], cells.num_rows)):
+        middle = begin + int(np.count_nonzero(~col["left"][begin:end]))
+        if middle in (begin, end):
+            continue
+        a = {c: v[middle:end, None] for c, v in col.items()}
+        b = {c: v[None, begin:middle] for c, v in col.items()}
+        fits = (a["component"] != b["component"]) & ((b["component"] == b["main"]) | (a["row"] < b["row"]))
+        fits &= (b["n"] <= a["largest"]) & (a["n"] <= b["largest"])
+        # Two documents have in common at most what both share with a common pivot
+        # and, of what is not in the pivot, what both share with any document.
+        most = np.minimum(a["o"], b["o"]) + np.minimum(a["s"] - a["o"], b["s"] - b["o"])
+        most = np.where((a["pivot"] == b["pivot"]) & (a["pivot"] >= 0), most, np.minimum(a["s"], b["s"]))
+        needed = PERCENT * (a["n"] + b["n"])
+        fits &= (100 + PERCENT) * most >= needed
+        if fits.any():
+            # Beyond the first shingles there are at most ``rest`` in common.
+            counts = overlap_counts(prefix[middle:end], prefix[begin:middle]) + np.maximum(a["rest"], b["rest"])
+            x, y = np.nonzero(fits & ((100 + PERCENT) * counts >= needed))
+            found.append(np.stack([col["row"][middle:end][x], col["row"][begin:middle][y]], axis=1))
+    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _between_components(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a`` and ``b`` of documents in different components that may link.
+
+    ``placed`` has the first shingles of each document with its component. In
+    each shingle's list, members outside its largest component meet the
+    others. Long lists are cut into tiles, so a task compares at most TILE
+    members with about as many others, and pairs become rows only where their
+    counts reach the bound.
     """
-    counted = pairs.groupBy("a", "b", "n", "n2", "rest", "rest2").agg(F.count(F.lit(1)).alias("c"))
-    return counted.where(_reachable(F.col("c") + F.greatest("rest", "rest2")))
+    lists = placed.groupBy("hash").agg(
+        F.max(F.struct("members", "component"))["component"].alias("main"),
+        F.min("component").alias("_a"),
+        F.max("component").alias("_b"),
+        F.min("n").alias("_least"),
+    )
+    # A document whose shingle stands too late for even the smallest member has no partner here.
+    lists = placed.join(lists.where("_a != _b").drop("_a", "_b"), "hash").where("largest >= _least").drop("_least", "members")
+    lists = stored(lists, "shingle-mixed")
+    tiles = lists.groupBy("hash").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("_tiles"), F.max(F.col("component") != F.col("main")).alias("_open"))
+    prefixes = sets.select("row", F.slice("shared", F.lit(1), F.size("shared") - F.col("rest")).alias("prefix"))
+    lists = lists.join(tiles.where("_open").drop("_open"), "hash").join(prefixes, "row").withColumn("_own", F.pmod(F.xxhash64("row"), "_tiles"))
+    lists = lists.na.fill(-1, ["pivot"]).na.fill(0, ["o"]).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1)))
+    roles = F.array(
+        F.when(F.col("component") != F.col("main"), F.struct(F.col("_own").alias("i"), F.col("_other").alias("j"), F.lit(True).alias("left"))),
+        F.struct(F.col("_other").alias("i"), F.col("_own").alias("j"), F.lit(False).alias("left")),
+    )
+    cells = lists.select("*", F.inline(F.array_compact(roles))).drop("_own", "_other", "_tiles")
+    cells = stored(cells, "shingle-cells")
+    tasks = 1 + cells.count() // TASK_ROWS
+    cells = cells.withColumn("_task", F.pmod(F.xxhash64("hash", "i", "j"), F.lit(tasks)))
+    return cells.groupBy("_task").applyInArrow(_open_pairs, "a long, b long").distinct()
 
 
 def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -206,7 +285,11 @@ def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     # Shingles of one document come first in the common order. Similar documents share one of their first n - 0.75 n + 1.
     unshared = F.col("n") - F.size("shared")
     length = (F.floor((100 - PERCENT) * F.col("n") / 100) + 1 - unshared).cast("int")
-    first = sets.where(length > 0).select("row", "n", F.size("shared").alias("s"), (F.size("shared") - length).alias("rest"), F.explode(F.slice("shared", F.lit(1), length)).alias("hash"), (unshared / F.col("n")).alias("own"))
+    sets = sets.withColumn("rest", F.size("shared") - F.greatest(length, F.lit(0)))
+    first = sets.where(length > 0).select("row", "n", F.size("shared").alias("s"), "rest", F.posexplode(F.slice("shared", F.lit(1), length)).alias("_place", "hash"), (unshared / F.col("n")).alias("own"))
+    # If this is the first shingle that a partner shares, so large may the partner be.
+    most = F.col("s") - F.col("_place")
+    first = first.withColumn("largest", F.floor((100 + PERCENT) * most / PERCENT) - F.col("n")).drop("_place")
     first = stored(first, "shingle-first")
     me = F.struct("row", "n", "rest")
     ways = [F.min(F.struct(key.alias("k"), me.alias("hub")))["hub"] for key in (F.col("own"), F.col("row"), F.xxhash64("row"))]
@@ -224,28 +307,14 @@ def labelled_rows(numbered: DataFrame, blocks: int | None = None) -> DataFrame:
     itself = popular.join(sets.select(F.col("row").alias("b"), F.size("shared").alias("overlap")), "b")
     toward = toward.unionByName(itself.select(F.col("b").alias("row"), (F.col("_n") + 1).alias("_n"), F.col("b").alias("pivot"), "overlap"))
     pivots = toward.groupBy("row").agg(F.max(F.struct("_n", "pivot", "overlap")).alias("p")).select("row", "p.pivot", F.col("p.overlap").alias("o"))
-    # What is left is to find links between the components so far. In each
-    # shingle's list, members outside its largest component meet the others.
+    # What is left is to find links between the components so far.
     labels = component_labels(links)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     labels = labels.join(sizes, "component").withColumnRenamed("id", "row")
     placed = first.drop("own").join(labels, "row", "left")
     placed = placed.withColumn("component", F.coalesce("component", "row")).withColumn("members", F.coalesce("members", F.lit(1)))
     placed = stored(placed.join(pivots, "row", "left"), "shingle-placed")
-    largest = placed.groupBy("hash").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.min("component").alias("_a"), F.max("component").alias("_b"))
-    mixed_lists = stored(placed.join(largest.where("_a != _b").select("hash", "main"), "hash"), "shingle-mixed")
-    others = mixed_lists.select("hash", F.col("row").alias("b"), F.col("n").alias("n2"), F.col("s").alias("s2"), F.col("pivot").alias("pivot2"), F.col("o").alias("o2"), F.col("rest").alias("rest2"), F.col("component").alias("component2"))
-    outside = mixed_lists.where("component != main").withColumnRenamed("row", "a").join(others, "hash")
-    # Two documents have in common at most what both share with a common pivot
-    # and, of what is not in the pivot, what both share with any document.
-    most = F.least("o", "o2") + F.least(F.col("s") - F.col("o"), F.col("s2") - F.col("o2"))
-    most = F.when(F.col("pivot") == F.col("pivot2"), most).otherwise(F.least("s", "s2"))
-    outside = outside.where("component != component2 and (component2 = main or a < b)").where(_reachable(most))
-    # Which of the two is outside differs between lists; the count is of both ways.
-    ends = [F.struct("a", "n", "rest"), F.struct(F.col("b").alias("a"), F.col("n2").alias("n"), F.col("rest2").alias("rest"))]
-    ends = outside.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
-    outside = ends.select("x.*", F.col("y.a").alias("b"), F.col("y.n").alias("n2"), F.col("y.rest").alias("rest2"))
-    more = _compared(_countable(outside).select("a", "b"), sets).where(_reachable("overlap")).select("a", "b")
+    more = _compared(_between_components(placed, sets), sets).where(_reachable("overlap")).select("a", "b")
     labels = component_labels(links.unionByName(more)).withColumnRenamed("id", "first")
     whole = known.join(same, ["d1", "d2", "n"], "left").join(labels, "first", "left")
     return whole.select("row", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "row").alias("component"))
