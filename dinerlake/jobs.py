@@ -24,8 +24,11 @@ from dinerlake.operators import frames
 from dinerlake.plans import (
     audit,
     capacity,
+    demand,
     directory,
     erasure,
+    export,
+    features,
     gold,
     history,
     identity,
@@ -34,6 +37,7 @@ from dinerlake.plans import (
     recommendations,
     replay,
     reports,
+    restatements,
     runs,
     segments,
     silver,
@@ -631,6 +635,32 @@ def restaurant_recommendations(spark: SparkSession, source_dir: str) -> DataFram
     return recommendations.restaurant_recommendations(liked.checkpoint())
 
 
+def order_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each order's customer and restaurant when it was placed."""
+    return features.order_features(
+        _current(spark, source_dir, "orders", "delivered_time", *ORDER_COLUMNS),
+        _current(spark, source_dir, "payments", "payment_date", "status"),
+    )
+
+
+def restaurant_demand_forecast(spark: SparkSession, source_dir: str, first_day: str = "2024-05-01") -> DataFrame:
+    """Orders each restaurant can expect on each of the seven days from ``first_day`` on."""
+    return demand.restaurant_demand_forecast(_current(spark, source_dir, "orders", "order_placed_date", "resturant_id"), first_day)
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue of each day after every batch that changed them."""
+    raw = {n: landing(source_dir).read_all(spark, n, ENTITIES[n].schema) for n in ("orders", "payments")}
+    return restatements.revenue_restatements(*[ENTITIES[n].cleaned(rows, F.col(BATCH_DATE)) for n, rows in raw.items()])
+
+
+def customer_data_export(spark: SparkSession, source_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """Every current record about each customer, as the source sent it."""
+    names = ("users", "address", "orders", "payments", "ratings")
+    raw = {n: landing(source_dir).read_all(spark, n, ENTITIES[n].schema) for n in names}
+    return export.customer_data_export(raw, {n: ENTITIES[n].keys[0] for n in names}, customers)
+
+
 def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted rating of delivered orders without a rating."""
     return predictions.rating_prediction(_current(spark, source_dir, "orders"), _current(spark, source_dir, "ratings"))

@@ -39,6 +39,13 @@ def _timed(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_placed_date").isNotNull()).withColumn("order_day", utc_day("order_placed_date"))
 
 
+def placed_between(orders: DataFrame, start: str, end: str) -> DataFrame:
+    """Orders placed from the UTC day ``start`` until before the day ``end``."""
+    first, last = (F.unix_date(F.lit(d).cast("date")).cast("long") * 86400 for d in (start, end))
+    placed = F.unix_seconds("order_placed_date")
+    return orders.where((placed >= first) & (placed < last))
+
+
 def restaurant_daily_revenue(orders: DataFrame, payments_fact: DataFrame) -> DataFrame:
     """Orders, deliveries and payment revenue per restaurant and UTC order day."""
     joined = _timed(orders).join(_paid_amounts(payments_fact), on="payment_id", how="left")
