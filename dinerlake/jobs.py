@@ -41,6 +41,7 @@ from dinerlake.plans import (
     runs,
     segments,
     silver,
+    withdrawal,
 )
 from dinerlake.plans.entities import ENTITIES
 from dinerlake.plans.steps import run_together
@@ -295,6 +296,14 @@ def erase_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return erasure.erase_customers(lake, never_ordered)
 
 
+def batch_withdrawal(spark: SparkSession, source_dir: str, date: str = "2024-03-15") -> DataFrame:
+    """The orders fact after everything that landed on ``date`` is taken back from all tables."""
+    lake, src = new_lake(spark), landing(source_dir)
+    runs.backfill_all_batches(lake, src, build=False)
+    withdrawal.withdraw_day(lake, src, date)
+    return lake.read("fact_orders")
+
+
 # Reports over current silver and gold.
 
 

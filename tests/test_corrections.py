@@ -17,6 +17,7 @@ from dinerlake.plans.history import change_history
 from dinerlake.plans.quality import data_quality_profile, duplicate_key_report
 from dinerlake.plans.replay import replay_quarantine
 from dinerlake.plans.upsert import merge_keys, upsert_table
+from dinerlake.plans.withdrawal import withdraw_batch
 from dinerlake.sources.readers import BatchTable
 from dinerlake.sources.tables import PARTITION_COLUMN, Lakehouse
 
@@ -189,3 +190,27 @@ def test_one_change_for_each_key_and_batch(spark):
     rows = [(1, "a", "2024-03-01"), (1, "b", "2024-03-02"), (1, "a", "2024-03-02"), (1, "b", "2024-03-03"), (1, None, "2024-03-04")]
     found = change_history(spark.createDataFrame(rows, "id long, v string, batch_date string"), "id", "v", "before")
     assert {tuple(r) for r in found.collect()} == {(1, "2024-03-01", "a", None), (1, "2024-03-02", "b", "a"), (1, "2024-03-04", None, "b")}
+
+
+def test_withdrawn_day_leaves_no_trace(spark, tmp_path):
+    # (order_id, payment_id, status, batch): 1 is older, 2 only landed that day, 3 changed later, 4 came from a month before.
+    rows = [
+        *[(1, 11, "Placed", "2024-03-14"), (1, 11, "Delivered", "2024-03-15")],
+        *[(2, 12, "Placed", "2024-03-15"), (3, 13, "Placed", "2024-03-15"), (3, 13, "Delivered", "2024-04-02")],
+        *[(4, 14, "Placed", "2024-02-20"), (4, 14, None, "2024-03-15"), (4, 14, None, "2024-03-15")],
+        *[(None, 15, "Placed", "2024-03-15"), (None, 16, "Placed", "2024-03-14")],
+    ]
+    source = _orders_landing(spark, tmp_path / "all", rows)
+    lake = Lakehouse.in_shared_folder(spark)
+    silver.load_incremental(lake, source, "orders")
+    assert withdraw_batch(lake, source, "orders", "2024-03-15")
+    found = lake.read("orders").select("order_id", "delivery_status", "load_date").collect()
+    assert sorted(map(tuple, found)) == [(1, "Placed", "2024-03-14"), (3, "Delivered", "2024-04-02"), (4, "Placed", "2024-02-20")]
+    assert [r.payment_id for r in lake.read("quarantine_orders").collect()] == [16]
+    folders = _folders(spark, lake, "orders")
+    assert not withdraw_batch(lake, source, "orders", "2024-03-15")
+    assert not withdraw_batch(lake, source, "orders", "2024-01-01")
+    assert _folders(spark, lake, "orders") == folders
+    # Loading the day again brings everything back.
+    silver.load_incremental(lake, source, "orders", "2024-03-15")
+    assert lake.read("orders").where("order_id = 2").count() == 1 and lake.read("orders").count() == 4
