@@ -128,7 +128,8 @@ def mixed_pieces(placed: DataFrame, slots: DataFrame) -> DataFrame:
     )
     begin = F.greatest("first", F.col("block") * BLOCK_WORDS)
     taken = F.least("_end", F.col("block") * BLOCK_WORDS + F.col("words")) - begin
-    joined = pieces.join(slots, ["source_no", "block"])
+    # Slots are made from a few rows, but grow with the corpus: too many to broadcast.
+    joined = pieces.join(slots.hint("merge"), ["source_no", "block"])
     return joined.select("row", "shard", "slot", (begin - F.col("first")).alias("start"), taken.alias("taken")).where("taken > 0")
 
 
