@@ -202,6 +202,15 @@ def test_chances_add_up():
     assert chances.sum(1) == pytest.approx(1)
 
 
+def test_blocks_of_words_grow_with_the_corpus(spark, docs, monkeypatch):
+    expected = sorted(language_model.score_documents(docs).drop("score").collect())
+    asked, count = [], language_model.word_counts
+    monkeypatch.setattr(language_model, "BLOCK_SLICES", 0.01)
+    monkeypatch.setattr(language_model, "word_counts", lambda texts, blocks: asked.append(blocks) or count(texts, int(blocks)))
+    assert sorted(language_model.score_documents(docs).drop("score").collect()) == expected
+    assert asked[0] >= 100
+
+
 def test_repeated_lines(docs, texts):
     seen, gaps, cuts, expected = set(), set(), set(), defaultdict(list)
     for i, text in sorted(texts.items()):
