@@ -30,6 +30,9 @@ from dinerlake.llm.tokens import repeats_last, repeats_neighbour, slices
 STRING = 100
 ANCHOR = 40
 SEGMENT = 1 << 22
+BLOCK_BYTES = 1 << 24  # text whose anchors are compared in one block
+BLOCK_EDGES = 8_000
+PART = 1_000_000  # bytes of text whose anchors are Python objects at one time
 _BASE = 0x5851F42D4C957F2D
 _BYTES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -239,7 +242,7 @@ def edge_repeats(marked: DataFrame, blocks: int) -> DataFrame:
     """``row``, ``start``, ``end`` of the strings around unsettled anchors that repeat earlier ones."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, PART, "bytes"):
             for r in batch.to_pylist():
                 marks = [m for m in r["marks"] if m["gram"] is not None]
                 yield pa.RecordBatch.from_pydict(
@@ -279,10 +282,13 @@ def without_repeats(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     earlier place in the text. ``kept`` has the bytes that stay, where some
     went; removed runs may split a character. Null texts count as empty.
     """
-    blocks = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.monotonically_increasing_id())
     rows = stored(rows, "passage-texts")
-    found = stored(repeated_anchors(rows, blocks), "passage-anchors")
+    # A task holds one block at a time, so the number of blocks grows with the corpus.
+    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    found = stored(repeated_anchors(rows, max(least, n_bytes // BLOCK_BYTES)), "passage-anchors")
+    n_edges = found.where("gram is not null").count()
     marks = found.groupBy("row").agg(F.collect_list(F.struct("start", "last", "at", "gram")).alias("marks"))
     joined = rows.join(marks, "row", "left")
     whole = F.col("marks").isNull()
@@ -296,10 +302,10 @@ def without_repeats(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     )
     joined = stored(joined, "passage-marks")
     marked = joined.where("marks is not null")
-    edges = stored(edge_repeats(marked, blocks), "passage-edges").groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("edges"))
+    edges = stored(edge_repeats(marked, max(least, n_edges // BLOCK_EDGES)), "passage-edges").groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("edges"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, PART, "bytes"):
             out = []
             for r in batch.to_pylist():
                 steps = np.zeros(len(r["bytes"]) + 1, np.int64)

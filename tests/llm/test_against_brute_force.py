@@ -252,6 +252,17 @@ def test_repeated_passages(docs, texts):
     assert set(map(tuple, repeated_text.without_repeats(docs).drop("kept").collect())) == expected
 
 
+def test_blocks_of_passages_grow_with_the_corpus(docs, monkeypatch):
+    expected = sorted(repeated_text.without_repeats(docs).drop("kept").collect())
+    asked = []
+    for name, size in (("repeated_anchors", "BLOCK_BYTES"), ("edge_repeats", "BLOCK_EDGES")):
+        call = getattr(repeated_text, name)
+        monkeypatch.setattr(repeated_text, size, 1 << 10 if size == "BLOCK_BYTES" else 1)
+        monkeypatch.setattr(repeated_text, name, lambda rows, blocks, call=call: asked.append(blocks) or call(rows, blocks))
+    assert sorted(repeated_text.without_repeats(docs).drop("kept").collect()) == expected
+    assert min(asked) > 16
+
+
 def test_license_places(docs, texts):
     found = {r.doc_id: r for r in license_scan.license_labels(docs).collect()}
     for i, text in texts.items():
