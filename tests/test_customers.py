@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from dinerlake.operators.bands import equal_bands
 from dinerlake.plans.capacity import restaurant_peak_load
-from dinerlake.plans.recommendations import preferences, restaurant_recommendations
+from dinerlake.plans.recommendations import best_products, preferences, restaurant_recommendations
 
 
 def test_peak_load_over_midnight_and_within_a_second(spark):
@@ -48,3 +49,16 @@ def test_recommendations_follow_tastes(spark):
     own = sum((r.user_id < 200) == (r.resturant_id < 12) for r in others)
     assert own > 0.95 * len(others)
     assert restaurant_recommendations(preferences(orders.limit(0), ratings)).count() == 0
+
+
+def test_best_products_equal_all_products():
+    pick = np.random.default_rng(1)
+    places = pick.normal(size=(9000, 4)).astype(np.float32)
+    places = places[np.argsort(-np.linalg.norm(places, axis=1))]
+    users = pick.normal(size=(40, 4)).astype(np.float32)
+    known = np.repeat(np.arange(40), 50), np.tile(np.arange(50), 40)
+    where, best = best_products(users, places, known, 6)
+    products = users @ places.T
+    products[known] = -np.inf
+    assert np.allclose(-np.sort(-best, 1), -np.sort(-products, 1)[:, :6])
+    assert np.allclose(np.take_along_axis(products, where, 1), best)
