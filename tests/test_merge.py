@@ -107,3 +107,9 @@ def test_one_pass_equals_batch_by_batch(spark, batches, update):
     out = merge_into(None, source, ["id"], update_columns=list(update) + ["day"], order_by="day")
     got = sorted((r.id, r.a, r.b) for r in out.collect())
     assert got == brute_force(deduped, set(update))
+
+
+def test_batches_are_dealt_by_key_once(spark, capsys):
+    rows = spark.createDataFrame([(1, "a", "2024-03-01"), (1, "b", "2024-03-02")], "id long, v string, load_date string")
+    merge_into(None, rows, ["id"], order_by="load_date").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
