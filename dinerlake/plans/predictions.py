@@ -129,7 +129,7 @@ def delivery_time_prediction(orders: DataFrame) -> DataFrame:
 
     Delivered and cancelled orders are left out, however their status is spelled.
     """
-    features = delivery_features(orders)
+    features = delivery_features(orders).checkpoint()  # read by every step of the training
     delivered = features.where(F.col("status") == "DELIVERED")
     pending = features.where(F.col("status").isNull() | ~F.col("status").isin("DELIVERED", "CANCELLED"))
     model = DeliveryTimeModel.fit(delivered)
