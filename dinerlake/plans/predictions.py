@@ -190,7 +190,7 @@ class PaymentFailureModel:
 
 def payment_failure_prediction(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Chance that each pending or new payment fails or is declined."""
-    features = payment_features(payments, orders)
+    features = payment_features(payments, orders).checkpoint()  # read by every step of the training
     model = PaymentFailureModel.fit(features)
     open_payments = features.where(F.col("_status").isNull() | (F.col("_status") == "PENDING"))
     return model.predict(open_payments).select("payment_id", "payment_method", "status", "failure_probability")
