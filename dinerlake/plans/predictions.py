@@ -243,7 +243,9 @@ def rated_orders(orders: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def rating_prediction(orders: DataFrame, ratings: DataFrame) -> DataFrame:
     """Predicted rating of delivered orders that have no rating yet."""
-    model = RatingModel.fit(rated_orders(orders, ratings))
+    orders = orders.select("order_id", "resturant_id", "order_punctuality", "delivery_status", "delivered_time", "estimated_delivery_time").checkpoint()
+    ratings = ratings.select("order_id", "raitings").checkpoint()
+    model = RatingModel.fit(rated_orders(orders, ratings).checkpoint())
     rated_ids = ratings.where(F.col("order_id").isNotNull()).select("order_id")
     unrated = rating_features(orders).where(F.col("delivery_status") == "Delivered").join(rated_ids, on="order_id", how="left_anti")
     return model.predict(unrated).select("order_id", "resturant_id", "order_punctuality", "predicted_rating")
