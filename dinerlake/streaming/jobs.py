@@ -103,11 +103,12 @@ def count_distinct_stream(
     is run again, or brings known ids, changes nothing.
     """
 
-    def store(df: DataFrame, target: str, bucket_by: Sequence[str] | None = None) -> None:
+    def store(df: DataFrame, target: str) -> None:
+        df = df.hint("rebalance", COUNT_DAY)  # few files for each day, more only for large ones
         if lake.exists(target):
             lake.replace_partitions(df, target, "gold")
         else:
-            lake.replace(df, target, "gold", bucket_by, [COUNT_DAY])
+            lake.replace(df, target, "gold", partition_by=[COUNT_DAY])
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         ids = f"{table}_ids"
@@ -116,7 +117,7 @@ def count_distinct_stream(
         if days:
             seen = lake.stored_or_none(ids)
             new = batch if seen is None else seen.where(F.col(COUNT_DAY).isin(days)).unionByName(batch).distinct()
-            store(new, ids, [counted])
+            store(new, ids)
             groups = lake.stored(ids).where(F.col(COUNT_DAY).isin(days)).groupBy(*keys, COUNT_DAY)
             store(groups.agg(F.count(F.lit(1)).alias(name)), table)
         batch.unpersist()
