@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dinerlake.operators.merge import merge_into
+from dinerlake.operators.merge import CONFLICT_MARKER, merge_into
 
 SCHEMA = "id long, a string, b string"
 TARGET = [(1, "a1", "b1"), (2, "a2", "b2")]
@@ -113,3 +113,17 @@ def test_batches_are_dealt_by_key_once(spark, capsys):
     rows = spark.createDataFrame([(1, "a", "2024-03-01"), (1, "b", "2024-03-02")], "id long, v string, load_date string")
     merge_into(None, rows, ["id"], order_by="load_date").explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_versions_are_found_in_one_sort(spark, capsys):
+    rows = spark.createDataFrame([(1, "a", "2024-03-01"), (1, "b", "2024-03-02")], "id long, v string, load_date string")
+    merge_into(None, rows, ["id"], order_by="load_date").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
+
+
+def test_conflict_in_an_earlier_batch_is_an_error_when_rows_are_only_counted(spark):
+    rows = [(1, "a", "2024-03-01"), (1, "b", "2024-03-01"), (1, "c", "2024-03-02")]
+    source = spark.createDataFrame(rows, "id long, v string, load_date string")
+    with pytest.raises(Exception, match=CONFLICT_MARKER):
+        merge_into(None, source, ["id"], order_by="load_date").count()
