@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = 86400
+SECOND = 1_000_000
+WEEK = 7 * 86400 * SECOND
 
 
-def totals_before(events: DataFrame, key: str, sums: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
-    """Per ``key`` and second ``at`` of ``events``: totals over the key's strictly earlier events.
+def totals_before(
+    events: DataFrame, key: str, sums: Mapping[str, Column], latest: Mapping[str, Column] = {}, known: DataFrame | None = None
+) -> DataFrame:
+    """``events`` with totals over the strictly earlier events of their ``key``.
 
-    ``sums`` are added up (0 where nothing came before), of ``latest`` the
-    largest value is taken (NULL where nothing came before). Events at the
-    same second do not count for each other.
+    Events happen ``at`` a microsecond; those of one moment do not count for
+    each other. ``sums`` are added up (0 where nothing came before), of
+    ``latest`` the largest value is taken (NULL where nothing came before). An
+    event without a key has NULL totals.
 
-    Events are summed per second first. Each UTC day of a key is then swept on
-    its own, starting from the totals of the days before, so the busiest key is
-    spread over as many tasks as it has days.
+    Each week of a key is swept on its own, on top of the totals of the weeks
+    before, so the busiest key is spread over as many tasks as it has weeks.
+    ``known`` may give the same events with fewer columns, where those are
+    cheaper to compute, for the totals of whole weeks.
     """
-    totals = [*[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in latest]]
-    moments = events.groupBy(key, F.floor(F.col("at") / DAY).alias("_day"), "at").agg(*totals)
-
-    def running(window) -> list[F.Column]:
-        added = [F.coalesce(F.sum(c).over(window), F.lit(0)).alias(c) for c in sums]
-        return [*added, *[F.max(c).over(window).alias(c) for c in latest]]
-
-    days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = moments.groupBy(key, "_day").agg(*totals).select(key, "_day", *running(days))
-    # What earlier days left comes first in its day.
-    carried = carried.select(key, "_day", (F.col("_day") * DAY - 1).alias("at"), *sums, *latest, F.lit(True).alias("_carried"))
-    swept = moments.withColumn("_carried", F.lit(False)).unionByName(carried)
-    so_far = Window.partitionBy(key, "_day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    return swept.select(key, "at", "_carried", *running(so_far)).where("not _carried").drop("_carried")
+    week = F.floor(F.col("at") / WEEK).alias("_week")
+    totals = [*[F.sum(v).alias(f"_{c}") for c, v in sums.items()], *[F.max(v).alias(f"_{c}") for c, v in latest.items()]]
+    weeks = (events if known is None else known).where(F.col(key).isNotNull()).groupBy(key, week).agg(*totals)
+    before = Window.partitionBy(key).orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    carried = weeks.select(
+        key, "_week", *[F.sum(f"_{c}").over(before).alias(f"_{c}") for c in sums], *[F.max(f"_{c}").over(before).alias(f"_{c}") for c in latest]
+    )
+    so_far = Window.partitionBy(key, "_week").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+
+    def of_key(total: Column, name: str) -> Column:
+        return F.when(F.col(key).isNotNull(), total).alias(name)
+
+    none = F.lit(0)
+    return events.select("*", week).join(carried, [key, "_week"], "left").select(
+        *events.columns,
+        *[of_key(F.coalesce(F.sum(v).over(so_far), none) + F.coalesce(f"_{c}", none), c) for c, v in sums.items()],
+        *[of_key(F.greatest(F.max(v).over(so_far), f"_{c}"), c) for c, v in latest.items()],
+    )

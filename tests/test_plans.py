@@ -8,7 +8,7 @@ import pytest
 
 from dinerlake import jobs
 from dinerlake.operators.merge import merge_into
-from dinerlake.plans import silver
+from dinerlake.plans import features, silver
 from dinerlake.plans.entities import ENTITIES
 from dinerlake.sources.readers import BatchTable
 from dinerlake.sources.tables import Lakehouse
@@ -76,3 +76,16 @@ def test_collapse_aggregates_before_shuffling(spark):
     text = merged._jdf.queryExecution().executedPlan().toString()
     below_first_shuffle = text[text.rindex("Exchange hashpartitioning") :]
     assert "partial_min" in below_first_shuffle and "partial_max" in below_first_shuffle
+
+
+def test_order_features_move_orders_few_times(spark):
+    seconds = "timestamp_seconds(1710000000 + t)"
+    orders = spark.createDataFrame(
+        [(1, 7, 5, 91, 20, 0), (2, 7, 5, 92, None, 1200), (3, 7, 5, 93, None, 1201), (4, None, 5, 94, None, 1201)],
+        "order_id long, user_id long, resturant_id long, payment_id long, delivered_time int, t long",
+    ).selectExpr("*", f"{seconds} AS order_placed_date")
+    payments = spark.createDataFrame([(91, "Failed", 1200)], "payment_id long, status string, t long")
+    found = features.order_features(orders, payments.selectExpr("*", f"{seconds} AS payment_date"))
+    assert plan(found).count("Exchange hashpartitioning") <= 12
+    rows = sorted(tuple(r)[:1] + tuple(r)[2:] for r in found.collect())
+    assert rows == [(1, 0, None, 0, 0, None), (2, 1, 1200, 0, 1, None), (3, 2, 1, 1, 2, 20.0), (4, None, None, None, 2, 20.0)]
