@@ -107,3 +107,17 @@ def test_long_chains_join_in_few_rounds(spark, monkeypatch, step):
     labels = component_labels(links)
     assert labels.agg(F.count("id"), F.max("component")).first() == (1999, 0)
     assert len(rounds) <= 31
+
+
+def test_tables_of_ids_take_less_room_than_with_the_default_codec(spark):
+    lake = Lakehouse.in_shared_folder(spark)
+    ids = spark.range(200_000).select((F.xxhash64("id") % 100_000_000 + 60_000_000_000).alias("order_id"))
+    default = f"{lake.base_uri}/default_codec"
+    ids.write.parquet(default)
+
+    def size(folder):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+    assert lake.replace(ids, "ids", "gold").count() == 200_000
+    assert size(lake.table_root("gold", "ids")) < 0.85 * size(default)
