@@ -11,8 +11,10 @@ changes nothing, so a micro-batch replayed after a failure is harmless and
 the table is exactly-once in effect.
 
 Distinct counts include rows however late they are. The ids counted so far
-are kept in a lake table by day, beside the counts, rather than in streaming
-state. A micro-batch reads and rewrites only the days that its rows belong to.
+are kept in a lake table by month, beside the counts, rather than in streaming
+state. A micro-batch reads and rewrites only the months that its rows belong to.
+Times that were sent with too many digits are spread over years of far-off
+days, so a part for each day would soon mean thousands of tiny parts.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -98,13 +100,14 @@ def count_distinct_stream(
     """Keep a table of how many distinct ``counted`` values each group of ``keys`` has had.
 
     ``rows`` is a stream of the keys, the counted id and ``count_day``, the
-    day that a group belongs to. The number goes into the column ``name``.
+    first day of the period that a group is stored with. The number goes into
+    the column ``name``.
     Ids already seen are in the table ``{table}_ids``, so a micro-batch that
     is run again, or brings known ids, changes nothing.
     """
 
     def store(df: DataFrame, target: str) -> None:
-        df = df.hint("rebalance", COUNT_DAY)  # few files for each day, more only for large ones
+        df = df.hint("rebalance", COUNT_DAY)  # few files for each period, more only for large ones
         if lake.exists(target):
             lake.replace_partitions(df, target, "gold")
         else:
@@ -128,15 +131,20 @@ def count_distinct_stream(
     return _run(query) if available_now else query
 
 
+def _month(ts: Column) -> Column:
+    """The first day of the UTC month of a time, as text."""
+    return F.trunc(utc_day(ts), "month").cast("string").alias(COUNT_DAY)
+
+
 def failed_payments(payments: DataFrame) -> DataFrame:
     """Ids of failed payments with the one-hour UTC window of their payment time."""
     ts = epoch_to_timestamp("payment_date")
     failed = payments.where((F.col("status") == "Failed") & F.col("payment_id").isNotNull() & ts.isNotNull())
-    return failed.select(F.window(ts, "1 hour").start.alias("window_start"), "payment_id", utc_day(ts).cast("string").alias(COUNT_DAY))
+    return failed.select(F.window(ts, "1 hour").start.alias("window_start"), "payment_id", _month(ts))
 
 
 def restaurant_orders(orders: DataFrame) -> DataFrame:
     """Ids of orders with their restaurant and UTC order day."""
     ts = epoch_to_timestamp("order_placed_date")
     timed = orders.where(F.col("order_id").isNotNull() & ts.isNotNull())
-    return timed.select("resturant_id", utc_day(ts).alias("order_day"), "order_id", utc_day(ts).cast("string").alias(COUNT_DAY))
+    return timed.select("resturant_id", utc_day(ts).alias("order_day"), "order_id", _month(ts))

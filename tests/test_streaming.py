@@ -72,3 +72,13 @@ def test_counts_of_other_days_are_left_alone(spark, tmp_path):
     ]
     assert folders[0]["2024-03-02"] == folders[1]["2024-03-02"]
     assert folders[0]["2024-03-01"] != folders[1]["2024-03-01"]
+
+
+def test_counts_of_scattered_days_share_a_part_for_each_month(spark):
+    # Made-up times: 20 days of March 2024, and one that an extra digit moves to the year 2511.
+    times = [f"{1709294802 + 86400 * day}.9" for day in range(20)] + ["1709294802.95"]
+    payments = spark.createDataFrame([(k, "Failed", t) for k, t in enumerate(times)], "payment_id long, status string, payment_date string")
+    orders = payments.selectExpr("payment_id AS order_id", "1 AS resturant_id", "payment_date AS order_placed_date")
+    for rows in (streaming.failed_payments(payments), streaming.restaurant_orders(orders)):
+        assert sorted(r[0] for r in rows.select("count_day").distinct().collect()) == ["2024-03-01", "2511-08-01"]
+        assert rows.count() == 21
