@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
 from dinerlake import jobs
 from dinerlake.operators.merge import merge_into
-from dinerlake.plans import features, silver
+from dinerlake.plans import features, gold, silver
 from dinerlake.plans.entities import ENTITIES
 from dinerlake.sources.readers import BatchTable
 from dinerlake.sources.tables import Lakehouse
@@ -89,3 +90,17 @@ def test_order_features_move_orders_few_times(spark):
     assert plan(found).count("Exchange hashpartitioning") <= 12
     rows = sorted(tuple(r)[:1] + tuple(r)[2:] for r in found.collect())
     assert rows == [(1, 0, None, 0, 0, None), (2, 1, 1200, 0, 1, None), (3, 2, 1, 1, 2, 20.0), (4, None, None, None, 2, 20.0)]
+
+
+def test_ratings_fact_does_not_move_orders(spark, small_dir, monkeypatch):
+    plans, build = [], gold.fact_ratings
+
+    def noted(ratings, order_times):
+        built = build(ratings, order_times)
+        plans.append(plan(built))
+        return built
+
+    monkeypatch.setattr(gold, "fact_ratings", noted)
+    jobs.fact_ratings(spark, small_dir)
+    assert len(plans) == 1
+    assert not re.search(r"Exchange hashpartitioning\(order_id#\d+L?, ratings_date", plans[0])
